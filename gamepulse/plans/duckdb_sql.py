@@ -416,3 +416,220 @@ SELECT g.rawg_id, CAST(coalesce(per.mention_count, 0) AS BIGINT) AS mention_coun
   CAST(coalesce(per.engagement, 0) AS BIGINT) AS total_engagement
 FROM g LEFT JOIN per ON per.rawg_id = g.rawg_id
 """
+
+
+def _lcs_pairs(pairs: str) -> str:
+    """LCS length of each (a, b) row of ``pairs`` by a recursive row-by-row recurrence.
+
+    Row i of the table holds L(b[1..i], a[1..j]) for j = 0..len(a);
+    L(i, j) = max(L(i-1, j), L(i-1, k-1) + 1 for the last k <= j with a[k] = b[i]).
+    """
+    return f"""
+p AS ({pairs}),
+pl AS (SELECT a, b, length(a) AS la, length(b) AS lb FROM p),
+dp(a, b, i, r) AS (
+  SELECT a, b, 0, list_transform(range(0, la + 1), lambda j: 0) FROM pl
+  UNION ALL
+  SELECT d.a, d.b, d.i + 1,
+    list_transform(range(0, q.la + 1), lambda j: CASE WHEN j = 0 THEN 0 ELSE greatest(d.r[j + 1],
+      coalesce(list_max(list_transform(
+        list_filter(range(1, j + 1), lambda k: substr(d.a, k, 1) = substr(d.b, d.i + 1, 1)),
+        lambda k: d.r[k] + 1)), 0)) END)
+  FROM dp d JOIN pl q ON q.a = d.a AND q.b = d.b WHERE d.i < q.lb),
+lcs AS (
+  SELECT q.a, q.b, q.la, q.lb, d.r[q.la + 1] AS l
+  FROM pl q JOIN dp d ON d.a = q.a AND d.b = q.b AND d.i = q.lb)"""
+
+
+def _score_sql(lcs: str, la: str, lb: str) -> str:
+    return f"CASE WHEN {la} > 0 AND {lb} > 0 THEN 200.0 * {lcs} / ({la} + {lb}) ELSE 0.0 END"
+
+
+def _best_match(probes: str, probe_key, cands: str, threshold: float, cand_key=None) -> str:
+    """Best candidate per probe row; ``probes`` has (pk..., pname), ``cands`` (cid, cname)."""
+    cand_key = cand_key or probe_key
+    return f"""
+pr AS (SELECT *, {probe_key('pname')} AS ps FROM ({probes})),
+ca AS (SELECT *, {cand_key('cname')} AS cs FROM ({cands})),
+{_lcs_pairs('SELECT DISTINCT pr.ps AS a, ca.cs AS b FROM pr, ca')},
+sc AS (
+  SELECT pr.*, ca.cid, ca.cname, {_score_sql('lcs.l', 'lcs.la', 'lcs.lb')} AS score
+  FROM pr JOIN ca ON true JOIN lcs ON lcs.a = pr.ps AND lcs.b = ca.cs),
+best AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY pr_key ORDER BY score DESC, cid) AS rn FROM sc) WHERE rn = 1)"""
+
+
+FUZZY_BEST = f"""
+WITH RECURSIVE {_best_match(
+    "SELECT DISTINCT name AS pname, name AS pr_key FROM category_pages WHERE name IS NOT NULL",
+    sorted_title_form,
+    "SELECT DISTINCT id AS cid, name AS cname FROM game_pages WHERE name IS NOT NULL",
+    85.0,
+)}
+SELECT pr.pname AS category_name, b.cid AS best_id, b.cname AS best_name,
+       coalesce(b.score, 0.0) AS score, coalesce(b.score, 0.0) >= 85 AS matched
+FROM pr LEFT JOIN best b ON b.pr_key = pr.pr_key
+"""
+
+
+def _matches(probe_key, threshold: float = 80.0) -> str:
+    return f"""{_best_match(
+        f"SELECT DISTINCT twitch_game_id, name AS pname, twitch_game_id || chr(0) || coalesce(name, '') AS pr_key FROM ({AUDIENCE_ROWS})",
+        probe_key,
+        f"SELECT DISTINCT rawg_id AS cid, name AS cname FROM ({CATALOG_STAGING}) WHERE name IS NOT NULL",
+        threshold,
+    )},
+mt AS (
+  SELECT pr.twitch_game_id, pr.pname AS twitch_name,
+    CASE WHEN coalesce(b.score, 0) >= {threshold} THEN b.cid END AS rawg_id,
+    CASE WHEN coalesce(b.score, 0) >= {threshold} THEN b.cname END AS rawg_name,
+    coalesce(b.score, 0.0) AS match_score, coalesce(b.score, 0.0) >= {threshold} AS matched
+  FROM pr LEFT JOIN best b ON b.pr_key = pr.pr_key)"""
+
+
+def _lower_only(expr: str) -> str:
+    return f"lower(coalesce({expr}, ''))"
+
+
+TITLE_MATCHES = f"""
+WITH RECURSIVE {_matches(sorted_title_form)}
+SELECT * FROM mt
+"""
+
+PLAIN_TITLE_MATCHES = f"""
+WITH RECURSIVE {_matches(_lower_only)}
+SELECT * FROM mt
+"""
+
+MATCH_REVIEW = f"""
+WITH RECURSIVE {_matches(sorted_title_form)},
+b AS (SELECT 'best' AS section, row_number() OVER (ORDER BY match_score DESC, twitch_game_id, twitch_name) AS position, *
+      FROM mt WHERE matched),
+m AS (SELECT 'miss' AS section, row_number() OVER (ORDER BY twitch_game_id, twitch_name) AS position, *
+      FROM mt WHERE NOT matched)
+SELECT section, CAST(position AS INTEGER) AS position, twitch_game_id, twitch_name, rawg_name, match_score
+FROM (SELECT * FROM b WHERE position <= 10 UNION ALL SELECT * FROM m WHERE position <= 10)
+"""
+
+MATCHED_GAME_RECORDS = f"""
+WITH RECURSIVE {_matches(sorted_title_form)}
+SELECT rawg_id, name, slug, released, rating, metacritic, playtime, genres, tags, platforms
+FROM ({CATALOG_STAGING}) WHERE rawg_id IN (SELECT rawg_id FROM mt WHERE rawg_id IS NOT NULL)
+"""
+
+_LIVE = " OR ".join(
+    f"contains(lower(tags), {_q(w)})"
+    for w in ["multiplayer", "mmo", "online", "battle royale", "free to play", "live service"]
+)
+
+_STAR = f"""{_matches(sorted_title_form)},
+link AS (
+  SELECT rawg_id, twitch_game_id AS twitch_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY rawg_id ORDER BY match_score DESC, twitch_game_id) AS rn
+    FROM mt WHERE matched) WHERE rn = 1),
+dim AS (
+  SELECT c.rawg_id, l.twitch_id, c.name, c.slug, c.released AS release_date, c.metacritic AS metacritic_score,
+    c.rating, c.playtime AS playtime_hours, contains(lower(c.tags), 'indie') AS is_indie,
+    ({_LIVE}) AS is_live_service
+  FROM ({CATALOG_STAGING}) c LEFT JOIN link l ON l.rawg_id = c.rawg_id),
+facts AS (
+  SELECT a.snapshot_id, a.twitch_game_id, d.rawg_id, a.name AS twitch_game_name, a.snapshot_time,
+         a.viewer_count, a.stream_count, a.rank_position
+  FROM ({AUDIENCE_ROWS}) a LEFT JOIN dim d ON d.twitch_id = a.twitch_game_id),
+agg AS (
+  SELECT rawg_id, sum(viewer_count) AS s, count(viewer_count) AS n, max(viewer_count) AS mx,
+         min(viewer_count) AS mn, count(*) AS rows
+  FROM facts WHERE rawg_id IS NOT NULL GROUP BY rawg_id),
+met AS (
+  SELECT d.rawg_id,
+    CAST(CASE WHEN coalesce(g.n, 0) = 0 THEN 0 ELSE floor((200 * g.s + g.n) / (2 * g.n)) / 100 END AS DECIMAL(12,2)) AS avg_twitch_viewers,
+    CAST(coalesce(g.mx, 0) AS INTEGER) AS max_twitch_viewers,
+    CAST(coalesce(g.mn, 0) AS BIGINT) AS min_twitch_viewers,
+    CAST(coalesce(g.rows, 0) AS INTEGER) AS twitch_snapshot_count,
+    0 AS reddit_mention_count, CAST(0 AS DECIMAL(4,3)) AS avg_reddit_sentiment, 0 AS total_reddit_engagement,
+    CAST(floor((2 * (coalesce(g.s, 0) + greatest(coalesce(g.n, 0), 1) *
+           (2000 * coalesce(CAST(round(d.rating * 100) AS BIGINT), 0) + 10000 * coalesce(d.metacritic_score, 0)))
+          + 300 * greatest(coalesce(g.n, 0), 1)) / (600 * greatest(coalesce(g.n, 0), 1))) / 100 AS DECIMAL(5,2)) AS traction_score
+  FROM dim d LEFT JOIN agg g ON g.rawg_id = d.rawg_id)"""
+
+GAME_METRICS = f"""
+WITH RECURSIVE {_STAR}
+SELECT rawg_id, avg_twitch_viewers, max_twitch_viewers, twitch_snapshot_count, reddit_mention_count,
+       avg_reddit_sentiment, total_reddit_engagement, traction_score FROM met
+"""
+
+TOP_TRACTION = f"""
+WITH RECURSIVE {_STAR}
+SELECT CAST(row_number() OVER (ORDER BY m.traction_score DESC, m.rawg_id) AS INTEGER) AS rank,
+  m.rawg_id, d.name, m.traction_score, m.avg_twitch_viewers, m.max_twitch_viewers,
+  d.rating, d.metacritic_score, d.is_indie, d.is_live_service
+FROM met m JOIN dim d ON d.rawg_id = m.rawg_id
+QUALIFY rank <= 20
+"""
+
+POPULARITY = f"""
+WITH RECURSIVE {_STAR}
+SELECT rawg_id, min_twitch_viewers,
+  CAST(rank() OVER (ORDER BY avg_twitch_viewers DESC) AS INTEGER) AS popularity_rank
+FROM met
+"""
+
+_TOP_VIEWERS = """
+tv AS (
+  SELECT rawg_id, sum(viewer_count) AS total_viewers FROM facts WHERE rawg_id IS NOT NULL GROUP BY rawg_id),
+tot AS (SELECT sum(viewer_count) AS t FROM facts WHERE rawg_id IS NOT NULL),
+top10 AS (
+  SELECT CAST(row_number() OVER (ORDER BY tv.total_viewers DESC, tv.rawg_id) AS INTEGER) AS rank,
+    tv.rawg_id, d.name, CAST(tv.total_viewers AS BIGINT) AS total_viewers,
+    CASE WHEN d.is_live_service THEN 'Live-Service' ELSE 'Single-Player' END AS game_type,
+    CASE WHEN coalesce((SELECT t FROM tot), 0) = 0 THEN 0.0 ELSE 100.0 * tv.total_viewers / (SELECT t FROM tot) END AS share_pct
+  FROM tv LEFT JOIN dim d ON d.rawg_id = tv.rawg_id
+  QUALIFY rank <= 10)"""
+
+TOP_VIEWERS = f"""
+WITH RECURSIVE {_STAR},{_TOP_VIEWERS}
+SELECT * FROM top10
+"""
+
+MARKET_MIX = f"""
+WITH RECURSIVE {_STAR},{_TOP_VIEWERS},
+kinds(game_type) AS (VALUES ('Live-Service'), ('Single-Player')),
+g AS (SELECT CASE WHEN is_live_service THEN 'Live-Service' ELSE 'Single-Player' END AS game_type, count(*) AS n FROM dim GROUP BY 1),
+t AS (SELECT game_type, count(*) AS n FROM top10 GROUP BY 1)
+SELECT k.game_type, CAST(coalesce(g.n, 0) AS BIGINT) AS games,
+  CASE WHEN (SELECT count(*) FROM dim) = 0 THEN 0.0 ELSE 100.0 * coalesce(g.n, 0) / (SELECT count(*) FROM dim) END AS games_pct,
+  CAST(coalesce(t.n, 0) AS BIGINT) AS top10,
+  CASE WHEN (SELECT count(*) FROM top10) = 0 THEN 0.0 ELSE 100.0 * coalesce(t.n, 0) / (SELECT count(*) FROM top10) END AS top10_pct
+FROM kinds k LEFT JOIN g ON g.game_type = k.game_type LEFT JOIN t ON t.game_type = k.game_type
+"""
+
+RATING_CORRELATION = f"""
+WITH RECURSIVE {_STAR},
+gm AS (SELECT CAST(m.avg_twitch_viewers AS DOUBLE) AS v, CAST(d.rating AS DOUBLE) AS r, CAST(d.metacritic_score AS DOUBLE) AS mc
+       FROM met m JOIN dim d ON d.rawg_id = m.rawg_id WHERE m.twitch_snapshot_count > 0)
+SELECT
+  CASE WHEN count(r) >= 2 AND NOT isnan(corr(v, r)) THEN corr(v, r) END AS rating_r,
+  CAST(count(r) AS BIGINT) AS rating_n,
+  CASE WHEN count(mc) >= 2 AND NOT isnan(corr(v, mc)) THEN corr(v, mc) END AS metacritic_r,
+  CAST(count(mc) AS BIGINT) AS metacritic_n
+FROM gm
+"""
+
+GAME_SCORECARD = f"""
+WITH RECURSIVE {_STAR}
+SELECT d.rawg_id, d.name, d.release_date, d.rating, d.metacritic_score, d.is_indie, d.is_live_service,
+  m.avg_twitch_viewers, m.max_twitch_viewers, m.twitch_snapshot_count, m.traction_score
+FROM dim d JOIN met m ON m.rawg_id = d.rawg_id
+"""
+
+HEADLINE_CARDS = f"""
+WITH RECURSIVE {_STAR}, {_POST_SCORES},
+lab AS (SELECT count(*) AS n, count(*) FILTER (WHERE sentiment_label = 'positive') AS p,
+               count(*) FILTER (WHERE sentiment_label = 'negative') AS ng FROM ps)
+SELECT CAST((SELECT count(*) FROM dim) AS BIGINT) AS games,
+  CAST(coalesce((SELECT sum(viewer_count) FROM facts WHERE rawg_id IS NOT NULL), 0) AS BIGINT) AS total_viewers,
+  CASE WHEN lab.n = 0 THEN 0.0 ELSE 100.0 * lab.p / lab.n END AS positive_pct,
+  CASE WHEN lab.n = 0 THEN 0.0 ELSE 100.0 * lab.ng / lab.n END AS negative_pct
+FROM lab
+"""
