@@ -84,6 +84,24 @@ def rank_categories(
     )
 
 
+def _source_slot(page: str = "page", position: str = "position") -> Column:
+    """(page, position) packed into one long that sorts in the same order."""
+    return F.col(page).cast("long") * F.lit(1 << 32) + F.col(position).cast("long")
+
+
+def first_stream_views(streams: DataFrame) -> DataFrame:
+    """One row per (snapshot_id, game_id, stream id) with the slot and viewers of its first listing.
+
+    Only fixed-width values are aggregated, so Spark plans a hash aggregate with
+    map-side combining (no sort).
+    """
+    slot = _source_slot()
+    return streams.groupBy("snapshot_id", "game_id", F.col("id").alias("stream_id")).agg(
+        F.min(slot).alias("slot"),
+        F.min_by(F.col("viewer_count"), slot).alias("viewer_count"),
+    )
+
+
 def unique_streams(streams: DataFrame) -> DataFrame:
     """One row per (snapshot_id, game_id, stream id): its first listing by (page, position).
 
@@ -135,8 +153,8 @@ def rollup_streams(streams: DataFrame, n: int = STREAMS_PER_CATEGORY) -> DataFra
     de-duplicated streams, joined on the pair; neither collects a category's
     streams into one task.
     """
-    uniq = unique_streams(streams)
-    w = Window.partitionBy("snapshot_id", "game_id").orderBy("page", "position", "stream_id")
+    uniq = first_stream_views(streams)
+    w = Window.partitionBy("snapshot_id", "game_id").orderBy("slot", "stream_id")
     top = (
         uniq.withColumn("r", F.row_number().over(w))
         .where(F.col("r") <= n)
@@ -162,8 +180,9 @@ def audience_rows(
     """Per-snapshot audience rows: ranked top categories with their stream rollup.
 
     The ranked categories are at most ``limit`` per snapshot, but the number of
-    snapshots grows with the data, so the rollup is joined with a shuffle join
-    on (snapshot_id, game_id) rather than a broadcast.
+    snapshots grows with the data, so no broadcast is forced: the planner
+    measures both sides at run time (adaptive execution) and broadcasts only
+    the side that turns out small.
     """
     ranked = rank_categories(categories, limit, include_non_games)
     rolled = rollup_streams(streams, n).select(

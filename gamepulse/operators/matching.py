@@ -70,14 +70,17 @@ def _score(lcs: Column, la: Column, lb: Column) -> Column:
 
 
 def _probe_chunks(probes: DataFrame, chunk: int):
-    """Yield lists of at most about ``chunk`` distinct probe strings."""
-    total = probes.count()
-    if total == 0:
-        return
-    n = max(1, math.ceil(total / chunk))
-    if n == 1:
-        yield [r[0] for r in probes.collect()]
+    """Yield lists of at most about ``chunk`` distinct probe strings.
+
+    The common case (a bounded probe set) costs one small collect; a larger set
+    is split by a hash of the string and fetched chunk by chunk.
+    """
+    head = [r[0] for r in probes.limit(chunk + 1).collect()]
+    if len(head) <= chunk:
+        if head:
+            yield head
         return
+    n = max(2, math.ceil(probes.count() / chunk))
     keyed = probes.withColumn("_c", F.pmod(F.xxhash64("probe"), F.lit(n)))
     for i in range(n):
         yield [r[0] for r in keyed.where(F.col("_c") == i).select("probe").collect()]

@@ -24,6 +24,26 @@ FACT_COLUMNS = [
 ]
 
 
+def dim_attributes(catalog: DataFrame, matches: DataFrame) -> DataFrame:
+    """Dimension columns that do not depend on stored state: payload, link and flags.
+
+    Reports read these directly; the stored dimension adds keys, sticky flags
+    and audit times (``build_dim_games``).
+    """
+    links = link_by_game(matches)
+    return catalog.select(
+        "rawg_id",
+        "name",
+        "slug",
+        F.col("released").alias("release_date"),
+        F.col("metacritic").alias("metacritic_score"),
+        "rating",
+        F.col("playtime").alias("playtime_hours"),
+        contains_any_ci(F.col("tags"), INDIE_WORDS).alias("is_indie"),
+        contains_any_ci(F.col("tags"), LIVE_SERVICE_WORDS).alias("is_live_service"),
+    ).join(links, "rawg_id", "left")
+
+
 def build_dim_games(
     catalog: DataFrame,
     matches: DataFrame,

@@ -3,8 +3,9 @@
 ``Build`` names each intermediate table once (catalog staging, audience rows,
 title matches, dimension, facts, metrics, posts and scores) so that every
 report is a short expression over them. Nothing runs until an action; the
-title matches, which are used several times, are checkpointed to the shared
-folder once computed.
+catalog, the audience rows and the title matches, which are small next to
+their inputs and read several times, are checkpointed to the shared folder
+once computed.
 """
 
 from __future__ import annotations
@@ -39,7 +40,10 @@ class Build:
     # ---------------------------------------------------------------- catalog
     @cached_property
     def catalog(self) -> DataFrame:
-        return cat.catalog_table(self.landed.game_pages)
+        """One current row per game; small next to its input and read by several
+        steps, so it is checkpointed once."""
+        ensure_checkpoint_dir(self.spark)
+        return cat.catalog_table(self.landed.game_pages).checkpoint()
 
     @cached_property
     def catalog_names(self) -> DataFrame:
@@ -48,7 +52,10 @@ class Build:
     # --------------------------------------------------------------- audience
     @cached_property
     def audience(self) -> DataFrame:
-        return aud.audience_rows(self.landed.category_pages, self.landed.stream_pages)
+        """At most 100 rows per snapshot, distilled from the largest input and
+        read by the matcher and the facts, so it is checkpointed once."""
+        ensure_checkpoint_dir(self.spark)
+        return aud.audience_rows(self.landed.category_pages, self.landed.stream_pages).checkpoint()
 
     @cached_property
     def matches(self) -> DataFrame:
@@ -58,11 +65,17 @@ class Build:
     # ------------------------------------------------------------ star schema
     @cached_property
     def dim(self) -> DataFrame:
+        """Dimension attributes for reports (no stored keys needed)."""
+        return star.dim_attributes(self.catalog, self.matches)
+
+    @cached_property
+    def keyed_dim(self) -> DataFrame:
+        """The full dimension row of a first load, with surrogate keys and audit times."""
         return star.build_dim_games(self.catalog, self.matches, self.run_ts)
 
     @cached_property
     def facts(self) -> DataFrame:
-        return star.snapshot_facts(self.audience, self.dim)
+        return star.snapshot_facts(self.audience, self.dim.withColumn("game_id", F.lit(None).cast("bigint")))
 
     @cached_property
     def metrics(self) -> DataFrame:
