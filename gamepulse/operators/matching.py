@@ -200,6 +200,58 @@ def similar_pairs(strings: DataFrame, threshold: float, chunk: int = PROBE_CHUNK
     )
 
 
+def _bigrams(col: Column) -> Column:
+    """Distinct character bigrams of a string (the whole string when shorter)."""
+    return F.when(
+        F.char_length(col) < 2, F.array(col)
+    ).otherwise(F.array_distinct(F.regexp_extract_all(col, F.lit("(?s)(?=(.{2}))"), 1)))
+
+
+@F.pandas_udf("int")
+def _lcs_udf(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([sim.lcs_length(x or "", y or "") for x, y in zip(a, b)], dtype="int32")
+
+
+def candidate_matches(probes: DataFrame, cands: DataFrame, threshold: float = MATCH_THRESHOLD,
+                      prefix_share: float = 0.5) -> DataFrame:
+    """Fast top-1 matching that may miss a pair but never reports a wrong score.
+
+    Each comparison string keeps the rarest ``prefix_share`` of its character
+    bigrams (rarity counted over both sides, one more than the share); probe
+    and candidate strings that share a kept bigram become candidate pairs, an
+    equi-join on rare bigrams in the manner of prefix filtering (Chaudhuri,
+    Ganti and Kaushik, ICDE 2006). Every candidate pair is scored exactly, so
+    each reported score is true; pairs that share no rare bigram are missed.
+    """
+    distinct_probes = probes.select("probe").where(F.col("probe").isNotNull() & (F.col("probe") != "")).distinct()
+    distinct_cands = _distinct_candidates(cands).where(F.col("cand") != "")
+    grams_p = distinct_probes.select("probe", F.explode(_bigrams(F.col("probe"))).alias("g"))
+    grams_c = distinct_cands.select("cand", F.explode(_bigrams(F.col("cand"))).alias("g"))
+    freq = grams_p.select("g").unionByName(grams_c.select("g")).groupBy("g").agg(F.count(F.lit(1)).alias("f"))
+
+    def prefix(grams: DataFrame, key: str) -> DataFrame:
+        ranked = grams.join(freq, "g").withColumn(
+            "r", F.row_number().over(Window.partitionBy(key).orderBy("f", "g"))
+        ).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(key)))
+        return ranked.where(F.col("r") <= F.floor(F.col("n") * prefix_share) + 1).select(key, "g")
+
+    pairs = prefix(grams_p, "probe").join(prefix(grams_c, "cand"), "g").select("probe", "cand").distinct()
+    la, lb = F.char_length("probe"), F.char_length("cand")
+    t100 = int(round(threshold * 100))
+    # Length filter: a pair can only reach the threshold when 200 * min >= t * (la + lb).
+    pairs = pairs.where(F.least(la, lb) * 20000 >= (la + lb) * t100)
+    scored = pairs.join(distinct_cands, "cand").withColumn("lcs", _lcs_udf("probe", "cand")).where(
+        F.col("lcs") * 20000 >= (la + lb) * t100
+    )
+    scored = scored.withColumn("score", _score(F.col("lcs"), la, lb))
+    return scored.groupBy("probe").agg(
+        F.max_by(
+            F.struct(F.col("cand_id").alias("best_id"), F.col("cand_name").alias("best_name"), "score"),
+            F.struct(F.col("score"), (-F.col("cand_id")).alias("neg_id")),
+        ).alias("b")
+    ).select("probe", "b.best_id", "b.best_name", "b.score")
+
+
 # ----------------------------------------------------------------- the jobs
 
 
@@ -235,6 +287,17 @@ def fuzzy_best_match(
     )
 
 
+def approx_title_candidates(names: DataFrame, catalog_names: DataFrame, threshold: float = MATCH_THRESHOLD,
+                            key=sorted_title) -> DataFrame:
+    """Category names with a catalog title found by ``candidate_matches`` at ``threshold``."""
+    probes = names.select("name").where(F.col("name").isNotNull()).distinct()
+    keyed = probes.select("name", key(F.col("name")).alias("probe"))
+    best = candidate_matches(keyed.select("probe"), catalog_candidates(catalog_names, key), threshold)
+    return keyed.join(best, "probe").select(
+        F.col("name").alias("category_name"), "best_id", "best_name", "score"
+    )
+
+
 def category_names(audience: DataFrame) -> DataFrame:
     """Distinct (twitch_game_id, name) over all audience rows."""
     return audience.select(

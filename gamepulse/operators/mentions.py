@@ -29,13 +29,13 @@ def mention_text(posts: DataFrame) -> Column:
 
 
 def _grams(text: Column, q: int) -> Column:
-    n = F.char_length(text)
-    return F.when(
-        n >= q,
-        F.array_distinct(
-            F.transform(F.sequence(F.lit(1), n - q + 1), lambda i: F.substring(text, i, q))
-        ),
-    ).otherwise(F.array().cast("array<string>"))
+    """The distinct q-grams of a text, in one linear regular-expression pass.
+
+    A zero-width look-ahead matches at every position and captures the q
+    characters that follow, so long texts cost time in proportion to their
+    length (cutting them with per-position substrings would be quadratic).
+    """
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{q}}}))"), 1))
 
 
 def _key_grams(names: DataFrame) -> DataFrame:
@@ -66,10 +66,8 @@ def substring_pairs(texts: DataFrame, names: DataFrame) -> DataFrame:
     if not lengths:
         return texts.sparkSession.createDataFrame([], "post_id string, lname string")
     key_side = checked_broadcast(keys)
-    text_grams = texts.select(
-        "post_id",
-        F.explode(F.array_distinct(F.flatten(F.array(*[_grams(F.col("ltext"), q) for q in lengths])))).alias("gram"),
-    )
+    all_grams = F.array_distinct(F.flatten(F.array(*[_grams(F.col("ltext"), q) for q in lengths])))
+    text_grams = texts.select("post_id", F.explode(all_grams).alias("gram"))
     cands = text_grams.join(key_side, "gram").select("post_id", "lname").distinct()
     return (
         cands.join(texts, "post_id")

@@ -77,26 +77,36 @@ def token_scores(docs: DataFrame, keys: list[str], text: str, lexicon: DataFrame
         *[F.lag("val", d).over(ordered).alias(f"v{d}") for d in (1, 2, 3)],
         F.min(F.when(F.col("_is_but"), F.col("token_no"))).over(whole).alias("_but"),
     )
-    v = F.col("val")
+    # Each rule is its own projection step, so every step reads the previous
+    # value as a column instead of copying its whole expression.
     caps = F.col("token").rlike(r"\p{Lu}") & ~F.col("token").rlike(r"\p{Ll}") & F.col("_has_lower")
-    v = F.when(caps, v + F.when(v < 0, -CAPS_BOOST).otherwise(CAPS_BOOST)).otherwise(v)
+
+    def away(v: Column, step: Column) -> Column:
+        return v + F.when(v < 0, -step).otherwise(step)
+
+    steps = with_ctx.withColumn(
+        "_v", F.when(caps, away(F.col("val"), F.lit(CAPS_BOOST))).otherwise(F.col("val"))
+    )
     for d, factor in zip((1, 2, 3), DISTANCE_FACTORS):
-        kd, vd = F.col(f"k{d}"), F.col(f"v{d}")
-        modifier = kd.isin("booster", "dampener")
-        step = vd * factor
-        v = F.when(modifier, v + F.when(v < 0, -step).otherwise(step)).otherwise(v)
+        modifier = F.col(f"k{d}").isin("booster", "dampener")
+        steps = steps.withColumn(
+            "_v", F.when(modifier, away(F.col("_v"), F.col(f"v{d}") * factor)).otherwise(F.col("_v"))
+        )
     neg_factor = F.coalesce(
         *[F.when(F.col(f"k{d}") == "negation", F.col(f"v{d}")) for d in (1, 2, 3)]
     )
-    v = F.when(neg_factor.isNotNull(), v * neg_factor).otherwise(v)
+    steps = steps.withColumn("_neg", neg_factor).withColumn(
+        "_v", F.when(F.col("_neg").isNotNull(), F.col("_v") * F.col("_neg")).otherwise(F.col("_v"))
+    )
     but = F.col("_but")
+    v = F.col("_v")
     v = (
         F.when(but.isNotNull() & (F.col("token_no") < but), v * BUT_BEFORE)
         .when(but.isNotNull() & (F.col("token_no") > but), v * BUT_AFTER)
         .otherwise(v)
     )
     score = F.when(F.col("kind") == "valence", v).otherwise(F.lit(0.0))
-    return with_ctx.select(
+    return steps.select(
         *keys, F.col("token_no").cast("int").alias("token_no"), "token", score.cast("double").alias("score")
     )
 

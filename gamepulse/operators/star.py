@@ -187,6 +187,8 @@ def upsert_fact_posts(stored: DataFrame | None, posts: DataFrame, scores: DataFr
 
     A known post changes only score, comment count and sentiment score.
     """
+    if "sentiment_score" in posts.columns:
+        posts = posts.drop("sentiment_score")
     incoming = posts.where(F.col("post_id").isNotNull()).join(
         scores.select("post_id", "sentiment_score"), "post_id", "left"
     ).select(

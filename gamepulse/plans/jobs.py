@@ -379,3 +379,202 @@ def genre_traction_job(spark: SparkSession, folder: str) -> DataFrame:
     b = Build(spark, folder)
     bridge = cat.genre_bridge(b.catalog, b.landed.lookup_lists)
     return reports.genre_traction(bridge, b.metrics)
+
+
+# ----------------------------------------------------------- sketches, ML
+
+
+def approx_viewer_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of viewers per category."""
+    from gamepulse.operators.sketches import viewer_quantiles
+
+    return viewer_quantiles(Landed(spark, folder).stream_pages)
+
+
+def approx_unique_streamers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct streamers per category (exact for small categories)."""
+    from gamepulse.operators.sketches import unique_streamers
+
+    return unique_streamers(Landed(spark, folder).stream_pages)
+
+
+def approx_title_candidates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fast fuzzy matching of category names to catalog titles at threshold 80."""
+    land = Landed(spark, folder)
+    catalog_names = land.game_pages.select(F.col("id").alias("rawg_id"), "name").where(
+        F.col("name").isNotNull()
+    ).distinct()
+    return matching.approx_title_candidates(land.category_pages.select("name"), catalog_names)
+
+
+def _trained(spark: SparkSession, folder: str):
+    from gamepulse.operators import classifier
+    from gamepulse.sources.warehouse import Warehouse
+
+    b = Build(spark, folder)
+    model, report = classifier.train(posts.clean_comments(b.landed.comment_rows))
+    wh = Warehouse.fresh(spark, "model")
+    model.write().overwrite().save(f"{wh.root}/comment_sentiment_model")
+    return b, model, report
+
+
+def train_comment_sentiment_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the comment sentiment classifier; report held-out accuracy, macro F1 and the baseline."""
+    _, _, report = _trained(spark, folder)
+    return report
+
+
+def predict_post_sentiment_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Label every staged post with the trained comment classifier and its confidence."""
+    from gamepulse.operators import classifier
+
+    b, model, _ = _trained(spark, folder)
+    docs = b.posts.select("post_id", mentions.mention_text(b.posts).alias("text"))
+    return classifier.predict(model, docs)
+
+
+# ------------------------------------------------------- warehouse upkeep
+
+
+def _staged_warehouse(spark: SparkSession, folder: str, label: str):
+    from gamepulse.plans.loads import load_audience, load_catalog, load_comments, load_posts
+    from gamepulse.sources.warehouse import Warehouse
+
+    wh = Warehouse.fresh(spark, label)
+    land = Landed(spark, folder)
+    load_catalog(wh, land.game_pages)
+    load_audience(wh, land.category_pages, land.stream_pages)
+    load_posts(wh, land.post_rows)
+    load_comments(wh, land.comment_rows)
+    return wh
+
+
+def table_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the four staging tables after loading the landed files."""
+    from gamepulse.plans.loads import table_counts
+    from gamepulse.schemas import STAGING_TABLES
+
+    return table_counts(_staged_warehouse(spark, folder, "counts"), list(STAGING_TABLES))
+
+
+def clear_staging_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the four staging tables, then empty them in place."""
+    from gamepulse.plans.loads import clear_staging
+    from gamepulse.schemas import STAGING_TABLES
+
+    return clear_staging(_staged_warehouse(spark, folder, "clear"), list(STAGING_TABLES))
+
+
+def create_tables_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the ten warehouse tables with their declared schemas and list them."""
+    from gamepulse.plans.loads import create_tables
+    from gamepulse.schemas import WAREHOUSE_TABLES
+    from gamepulse.sources.warehouse import Warehouse
+
+    return create_tables(Warehouse.fresh(spark, "tables"), WAREHOUSE_TABLES)
+
+
+def check_constraints_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged rows that break a not-null or length rule, written to a violations table."""
+    from gamepulse.plans.loads import load_checked
+    from gamepulse.sources.warehouse import Warehouse
+
+    land = Landed(spark, folder)
+    staged = {
+        "stg_rawg": cat.stage_catalog(land.game_pages),
+        "stg_twitch": aud.audience_rows(land.category_pages, land.stream_pages),
+        "stg_reddit": posts.clean_posts(land.post_rows),
+        "stg_reddit_comments": posts.clean_comments(land.comment_rows),
+    }
+    return load_checked(Warehouse.fresh(spark, "checks"), staged)
+
+
+def quality_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Null rates, duplicates, repeated keys and orphan stream rows of the landed tables."""
+    from gamepulse.operators.quality import quality_profile
+
+    land = Landed(spark, folder)
+    tables = {
+        "game_pages": land.game_pages,
+        "category_pages": land.category_pages,
+        "stream_pages": land.stream_pages,
+        "post_rows": land.post_rows,
+        "comment_rows": land.comment_rows,
+    }
+    keys = {"game_pages": ["id"], "stream_pages": ["snapshot_id", "id"], "post_rows": ["id"]}
+    return quality_profile(tables, keys, land.stream_pages, land.category_pages)
+
+
+def quality_gate_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The five data-quality checks over a fresh star-schema build."""
+    from gamepulse.operators.quality import enforce_gate, quality_gate
+    from gamepulse.plans.loads import load_post_scores, load_posts, load_star
+    from gamepulse.sources.warehouse import Warehouse
+
+    wh = Warehouse.fresh(spark, "gate")
+    b = Build(spark, folder)
+    tables = load_star(wh, b)
+    staged = load_posts(wh, b.landed.post_rows)
+    load_post_scores(wh, staged, b.landed.lexicon_words)
+    report = quality_gate(
+        tables["dim_games"], tables["fact_twitch_snapshots"], tables["fact_reddit_posts"],
+        wh.read("stg_reddit"), tables["agg_game_metrics"],
+    )
+    enforce_gate(report)
+    return report
+
+
+def weekly_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole weekly run from landed files to the one-row run report."""
+    from gamepulse.plans.weekly import weekly_refresh
+    from gamepulse.sources.warehouse import Warehouse
+
+    return weekly_refresh(Warehouse.fresh(spark, "weekly"), folder)
+
+
+def write_envelope_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the staged record sets as envelope JSON and read them back; one row per set."""
+    from gamepulse.plans.weekly import envelope_round_trip
+
+    return envelope_round_trip(spark, folder)
+
+
+# ------------------------------------------------------------------ streams
+
+
+def audience_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Audience rows ingested as a stream of landed page files."""
+    from gamepulse.sources.warehouse import Warehouse
+    from gamepulse.streaming.audience import AudienceStream
+
+    wh = Warehouse.fresh(spark, "audience-stream")
+    stream = AudienceStream(
+        spark, wh.root, folder, folder, "category_pages.parquet", "stream_pages.parquet"
+    )
+    stream.run_available(f"{wh.root}/_checkpoint")
+    return stream.audience()
+
+
+def post_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The post staging table kept current from a stream of landed post files."""
+    from gamepulse.sources.warehouse import Warehouse
+    from gamepulse.streaming.posts import PostStream
+
+    wh = Warehouse.fresh(spark, "post-stream")
+    stream = PostStream(spark, wh, folder, "post_rows.parquet")
+    stream.run_available(f"{wh.root}/_checkpoint")
+    return stream.table()
+
+
+def snapshot_fact_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot facts appended from the audience stream joined to the game dimension."""
+    from gamepulse.sources.warehouse import Warehouse
+    from gamepulse.streaming.audience import AudienceStream
+
+    wh = Warehouse.fresh(spark, "fact-stream")
+    dim = wh.write("dim_games", Build(spark, folder).keyed_dim)
+    stream = AudienceStream(
+        spark, wh.root, folder, folder, "category_pages.parquet", "stream_pages.parquet", dim=dim
+    )
+    stream.run_available(f"{wh.root}/_checkpoint")
+    return stream.facts()

@@ -111,3 +111,48 @@ def load_star(wh: Warehouse, build: Build) -> dict[str, DataFrame]:
         "agg_game_metrics": metrics,
         "warehouse_summary": summary,
     }
+
+
+def table_counts(wh: Warehouse, tables: list[str]) -> DataFrame:
+    """Row count of each named table; a table that does not exist counts 0."""
+    spark = wh.spark
+    parts = []
+    for name in tables:
+        if wh.exists(name):
+            parts.append(wh.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(name).alias("table_name"), "row_count"))
+        else:
+            parts.append(spark.createDataFrame([(name, 0)], "table_name string, row_count bigint"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def clear_staging(wh: Warehouse, tables: list[str]) -> DataFrame:
+    """Empty the staging tables in place (a missing one is skipped); counts before and after."""
+    before = {r["table_name"]: r["row_count"] for r in table_counts(wh, tables).collect()}
+    for name in tables:
+        wh.truncate(name)
+    after = {r["table_name"]: r["row_count"] for r in table_counts(wh, tables).collect()}
+    return wh.spark.createDataFrame(
+        [(t, int(before[t]), int(after[t])) for t in tables],
+        "table_name string, rows_before bigint, rows_after bigint",
+    )
+
+
+def create_tables(wh: Warehouse, tables: dict) -> DataFrame:
+    """Create each table empty with its declared schema when missing; list them with their columns."""
+    rows = []
+    for name, schema in tables.items():
+        existed = wh.exists(name)
+        wh.create(name)
+        rows.append((name, len(schema.fields), ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields), not existed))
+    return wh.spark.createDataFrame(rows, "table_name string, column_count int, columns string, created boolean")
+
+
+def load_checked(wh: Warehouse, staged: dict[str, DataFrame]) -> DataFrame:
+    """Write schema-rule violations of the staged rows to a table and return it."""
+    from gamepulse.operators.quality import violations
+
+    return wh.write("constraint_violations", violations(staged))
