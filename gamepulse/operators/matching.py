@@ -207,7 +207,7 @@ def _bigrams(col: Column) -> Column:
     ).otherwise(F.array_distinct(F.regexp_extract_all(col, F.lit("(?s)(?=(.{2}))"), 1)))
 
 
-@F.pandas_udf("int")
+@F.pandas_udf(IntegerType())
 def _lcs_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([sim.lcs_length(x or "", y or "") for x, y in zip(a, b)], dtype="int32")
 
