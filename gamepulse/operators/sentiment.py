@@ -40,7 +40,15 @@ def _lexicon_side(lexicon: DataFrame, suffix: str) -> DataFrame:
 
 
 def token_scores(docs: DataFrame, keys: list[str], text: str, lexicon: DataFrame) -> DataFrame:
-    """One row per token of each document: keys, token_no, token and its score.
+    """One row per token of each document: keys, token_no, token and its score."""
+    scored = _scored_tokens(docs, keys, text, lexicon, [])
+    return scored.where(F.col("token").isNotNull()).select(*keys, "token_no", "token", "score")
+
+
+def _scored_tokens(docs: DataFrame, keys: list[str], text: str, lexicon: DataFrame, carry: list) -> DataFrame:
+    """Token rows with scores; a document without tokens keeps one row with a null token.
+
+    ``carry`` names per-document columns of ``docs`` kept on every token row.
 
     Tokens are the white-space separated pieces of the text. A token is looked
     up lowercased, and again without leading and trailing punctuation when the
@@ -51,8 +59,9 @@ def token_scores(docs: DataFrame, keys: list[str], text: str, lexicon: DataFrame
     lex = checked_broadcast(lexicon.select("token", "kind", "valence"))
     base = docs.select(
         *keys,
+        *carry,
         F.coalesce(F.col(text).rlike(r"\p{Ll}"), F.lit(False)).alias("_has_lower"),
-        F.posexplode(split_space(F.col(text))).alias("token_no", "token"),
+        F.posexplode_outer(split_space(F.col(text))).alias("token_no", "token"),
     )
     looked = (
         base.withColumn("lk1", F.lower("token"))
@@ -61,6 +70,7 @@ def token_scores(docs: DataFrame, keys: list[str], text: str, lexicon: DataFrame
         .join(_lexicon_side(lex, "2"), "lk2", "left")
         .select(
             *keys,
+            *carry,
             "token_no",
             "token",
             "_has_lower",
@@ -107,10 +117,15 @@ def token_scores(docs: DataFrame, keys: list[str], text: str, lexicon: DataFrame
     )
     score = F.when(F.col("kind") == "valence", v).otherwise(F.lit(0.0))
     return steps.select(
-        *keys, F.col("token_no").cast("int").alias("token_no"), "token", score.cast("double").alias("score")
+        *keys,
+        *carry,
+        F.col("token_no").cast("int").alias("token_no"),
+        "token",
+        F.when(F.col("token").isNotNull(), score.cast("double")).alias("score"),
     )
 
 
+
 def _round(col: Column, digits: int) -> Column:
     return F.round(col, digits)
 
@@ -121,20 +136,21 @@ def score_texts(docs: DataFrame, keys: list[str], text: str, lexicon: DataFrame)
     Null, empty or blank text gives 0, 0, 0, 1. Documents keep their input
     rows (one output row per input row, keys assumed unique).
     """
-    tokens = token_scores(docs, keys, text, lexicon)
+    bangs = F.least(
+        F.char_length(F.coalesce(F.col(text), F.lit(""))) - F.char_length(F.replace(F.coalesce(F.col(text), F.lit("")), F.lit("!"), F.lit(""))),
+        F.lit(MAX_EXCLAMATIONS),
+    ).alias("_bangs")
+    # Documents without tokens keep a row, so one aggregate over the token
+    # shuffle gives every document: no join back to the documents.
+    tokens = _scored_tokens(docs.select("*", bangs), keys, text, lexicon, ["_bangs"])
     s = F.col("score")
-    sums = tokens.groupBy(*keys).agg(
+    joined = tokens.groupBy(*keys).agg(
+        F.max("_bangs").alias("_bangs"),
         F.sum(s).alias("_s"),
         F.sum(F.when(s > 0, s + 1)).alias("_p"),
         F.sum(F.when(s < 0, 1 - s)).alias("_n"),
         F.count_if(s == 0).alias("_z"),
     )
-    bangs = F.least(
-        F.char_length(F.coalesce(F.col(text), F.lit(""))) - F.char_length(F.replace(F.coalesce(F.col(text), F.lit("")), F.lit("!"), F.lit(""))),
-        F.lit(MAX_EXCLAMATIONS),
-    )
-    base = docs.select(*keys, bangs.alias("_bangs"))
-    joined = base.join(sums, keys, "left")
     raw = F.coalesce(F.col("_s"), F.lit(0.0))
     emph = F.col("_bangs") * EXCLAMATION_BOOST
     boosted = F.when(raw > 0, raw + emph).when(raw < 0, raw - emph).otherwise(raw)
