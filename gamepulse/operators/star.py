@@ -168,20 +168,49 @@ def game_metrics(dim: DataFrame, facts: DataFrame) -> DataFrame:
 def popularity_rank(metrics: DataFrame) -> DataFrame:
     """Minimum viewers and a rank by mean viewers: 1 + games with a strictly greater mean.
 
-    Ties share a rank. The rank is computed over the distinct mean values (far
-    fewer than games) and joined back.
+    Ties share a rank. Games are first reduced to their distinct means with
+    counts (a partial aggregate, so one very common mean, such as the 0 of
+    games without snapshots, is counted map-side); the distinct means are then
+    ranked by ``rank_descending`` without a single-task window.
     """
     values = metrics.groupBy("avg_twitch_viewers").agg(F.count(F.lit(1)).alias("_n"))
-    above = Window.orderBy(F.desc("avg_twitch_viewers")).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = values.select(
-        "avg_twitch_viewers",
-        (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias("popularity_rank"),
+    ranks = rank_descending(values, "avg_twitch_viewers", "_n").select(
+        "avg_twitch_viewers", F.col("rank").cast("int").alias("popularity_rank")
     )
     return metrics.join(ranks, "avg_twitch_viewers").select(
         "rawg_id", "min_twitch_viewers", "popularity_rank"
     )
 
 
+def rank_descending(values: DataFrame, value: str, weight: str, buckets: int = 100) -> DataFrame:
+    """1 + the total ``weight`` of rows with a strictly greater ``value``, for distinct values.
+
+    The distinct values are cut into about ``buckets`` ranges at approximate
+    quantiles; each range is ranked by its own window, and a small table of
+    range totals gives each range its offset.
+    """
+    # The cut points are a bounded summary (buckets - 1 values), fetched once.
+    row = values.agg(
+        F.percentile_approx(value, [i / buckets for i in range(1, buckets)], 10 * buckets).alias("c")
+    ).first()
+    points = sorted(set(row["c"] or [])) if row else []
+    if points:
+        cuts = F.array(*[F.lit(c) for c in points])
+        bucket = F.size(F.filter(cuts, lambda c: c > F.col(value)))
+    else:
+        bucket = F.lit(0)
+    tagged = values.withColumn("_r", bucket)
+    totals = tagged.groupBy("_r").agg(F.sum(weight).alias("_t"))
+    before = Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range: at most ``buckets`` rows reach this window.
+    offsets = totals.select("_r", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
+    within = Window.partitionBy("_r").orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("_above", F.coalesce(F.sum(weight).over(within), F.lit(0)))
+    return local.join(offsets, "_r").select(
+        value, (F.col("_off") + F.col("_above") + 1).alias("rank")
+    )
+
+
 def upsert_fact_posts(stored: DataFrame | None, posts: DataFrame, scores: DataFrame) -> DataFrame:
     """Post facts: staged posts with their stored sentiment score, upserted on post_id.
 

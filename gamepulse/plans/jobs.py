@@ -78,9 +78,12 @@ def assign_keys_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def genre_bridge_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Game-to-genre bridge with stable genre keys and names from the lookup lists."""
+    """Game-to-genre bridge with stable genre keys; writes the genre dimension and the bridge."""
+    from gamepulse.plans.loads import load_genres
+    from gamepulse.sources.warehouse import Warehouse
+
     b = Build(spark, folder)
-    return cat.genre_bridge(b.catalog, b.landed.lookup_lists).select(
+    return load_genres(Warehouse.fresh(spark, "genres"), b.catalog, b.landed.lookup_lists).select(
         "rawg_id", "rawg_genre_id", "genre_key", "genre_name", "genre_slug"
     )
 
@@ -206,8 +209,13 @@ def top_by_traction_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def popularity_rank_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Minimum viewers and rank by mean viewers for every game."""
-    return star.popularity_rank(Build(spark, folder).metrics)
+    """Minimum viewers and rank by mean viewers for every game, written into the metrics table."""
+    from gamepulse.plans.loads import load_popularity, load_star
+    from gamepulse.sources.warehouse import Warehouse
+
+    wh = Warehouse.fresh(spark, "popularity")
+    load_star(wh, Build(spark, folder))
+    return load_popularity(wh).select("rawg_id", "min_twitch_viewers", "popularity_rank")
 
 
 def warehouse_summary_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,8 +242,11 @@ def ingest_posts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Post rows that cannot be loaded, with the reason."""
-    return posts.post_rejects(Landed(spark, folder).post_rows)
+    """Post rows that cannot be loaded, with the reason, written to a quarantine table."""
+    from gamepulse.plans.loads import quarantine_posts
+    from gamepulse.sources.warehouse import Warehouse
+
+    return quarantine_posts(Warehouse.fresh(spark, "rejects"), Landed(spark, folder).post_rows)
 
 
 def ingest_comments_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,9 +334,16 @@ def keyword_mentions_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mentioned_games_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Per post, the sorted names of the games it mentions."""
+    """Per post, the sorted names of the games it mentions, written into the post facts."""
+    from gamepulse.plans.loads import load_mentioned_games
+    from gamepulse.sources.warehouse import Warehouse
+
     b = Build(spark, folder)
-    return mentions.mentioned_games(b.posts, b.mentions)
+    wh = Warehouse.fresh(spark, "mentions")
+    wh.write("fact_reddit_posts", b.post_facts)
+    lists = mentions.mentioned_games(b.posts, b.mentions)
+    load_mentioned_games(wh, lists)
+    return lists
 
 
 def mention_metrics_job(spark: SparkSession, folder: str) -> DataFrame:

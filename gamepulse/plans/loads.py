@@ -152,7 +152,36 @@ def create_tables(wh: Warehouse, tables: dict) -> DataFrame:
 
 
 def load_checked(wh: Warehouse, staged: dict[str, DataFrame]) -> DataFrame:
-    """Write schema-rule violations of the staged rows to a table and return it."""
-    from gamepulse.operators.quality import violations
+    """Write the schema-rule violations of the staged rows, and the rows that pass to each target."""
+    from gamepulse.operators.quality import keep_valid, violations
 
-    return wh.write("constraint_violations", violations(staged))
+    found = wh.write("constraint_violations", violations(staged))
+    for table, rows in staged.items():
+        wh.write(table, keep_valid(rows, table))
+    return found
+
+
+def load_popularity(wh: Warehouse) -> DataFrame:
+    """Fill minimum viewers and the popularity rank in the stored metrics table."""
+    metrics = wh.read("agg_game_metrics")
+    ranks = star.popularity_rank(metrics)
+    filled = metrics.drop("popularity_rank").join(
+        ranks.select("rawg_id", "popularity_rank"), "rawg_id", "left"
+    )
+    return wh.write("agg_game_metrics", filled)
+
+
+def load_genres(wh: Warehouse, catalog: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Write the genre dimension (keys kept stable against the stored one) and the bridge."""
+    stored = wh.read("dim_genres") if wh.exists("dim_genres") else None
+    bridge = cat.genre_bridge(catalog, lookup, stored)
+    written = wh.write("bridge_game_genres", bridge)
+    wh.write("dim_genres", cat.genre_dimension(written))
+    return written
+
+
+def load_mentioned_games(wh: Warehouse, lists: DataFrame) -> DataFrame:
+    """Write each post's list of mentioned games into the stored post facts."""
+    facts = wh.read("fact_reddit_posts")
+    filled = facts.drop("mentioned_games").join(lists, "post_id", "left")
+    return wh.write("fact_reddit_posts", filled)
