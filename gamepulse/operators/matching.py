@@ -86,11 +86,23 @@ def _probe_chunks(probes: DataFrame, chunk: int):
         yield [r[0] for r in keyed.where(F.col("_c") == i).select("probe").collect()]
 
 
+def _beats(cand, old, la: int) -> bool:
+    """Whether ``cand`` (lcs, length, id, name) has a higher score than ``old``, or ties with a smaller id."""
+    left = cand[0] * (la + old[1])
+    right = old[0] * (la + cand[1])
+    if la + cand[1] == 0 or la + old[1] == 0:
+        left, right = 0, 0
+    return left > right or (left == right and cand[2] < old[2])
+
+
 def _best_partials(spark, probes: list[str], cands: DataFrame) -> DataFrame:
     shared = spark.sparkContext.broadcast(probes)
 
     def scan(batches):
         probe_list = shared.value
+        # Best so far per probe across all batches of this partition:
+        # (lcs, candidate length, id, name); one row per probe is emitted at the end.
+        best: dict[str, tuple[int, int, int, str]] = {}
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -99,15 +111,20 @@ def _best_partials(spark, probes: list[str], cands: DataFrame) -> DataFrame:
             index = sim.CandidateIndex(strings, alphabet)
             ids = pdf["cand_id"].to_numpy(dtype="int64")
             names = pdf["cand_name"].tolist()
-            rows = []
             for probe in probe_list:
-                profile = sim.probe_profile(probe, alphabet)
-                best = sim.best_in_batch(probe, index, ids, profile, sim.char_masks(probe))
-                if best is None:
+                found = sim.best_in_batch(probe, index, ids, sim.probe_profile(probe, alphabet), sim.char_masks(probe))
+                if found is None:
                     continue
-                lcs, lb, row = best
-                rows.append((probe, lcs, lb, int(ids[row]), names[row]))
-            yield pd.DataFrame(rows, columns=["probe", "lcs", "cand_len", "best_id", "best_name"])
+                lcs, lb, row = found
+                cand = (lcs, lb, int(ids[row]), names[row])
+                old = best.get(probe)
+                if old is None or _beats(cand, old, len(probe)):
+                    best[probe] = cand
+        if best:
+            yield pd.DataFrame(
+                [(p, *v) for p, v in best.items()],
+                columns=["probe", "lcs", "cand_len", "best_id", "best_name"],
+            )
 
     return cands.mapInPandas(scan, _PARTIAL)
 
