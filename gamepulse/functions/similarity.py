@@ -43,9 +43,23 @@ def ratio(a: str, b: str) -> float:
     return 200.0 * lcs_length(a, b) / (len(a) + len(b))
 
 
-def meets(lcs: int, la: int, lb: int, threshold: float) -> bool:
-    """Exact test of 200 * lcs / (la + lb) >= threshold, without rounding error."""
-    return la > 0 and lb > 0 and 200 * lcs * 100 >= round(threshold * 100) * (la + lb)
+def lcs_series(a, b):
+    """LCS lengths of two aligned pandas Series of strings (null as empty)."""
+    import pandas as pd
+
+    return pd.Series([lcs_length(x or "", y or "") for x, y in zip(a, b)], dtype="int32")
+
+
+def beats(cand, old, la: int) -> bool:
+    """Whether ``cand`` (lcs, length, id, name) scores higher than ``old`` against a probe of length ``la``.
+
+    Equal scores go to the smaller id; scores compare as exact fractions.
+    """
+    # lcs_c / (la + lb_c) against lcs_o / (la + lb_o), cross-multiplied; an
+    # empty pair has lcs 0, so a zero denominator only meets a zero numerator.
+    left = cand[0] * (la + old[1])
+    right = old[0] * (la + cand[1])
+    return left > right or (left == right and cand[2] < old[2])
 
 
 class CandidateIndex:

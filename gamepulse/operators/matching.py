@@ -39,7 +39,8 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from gamepulse.functions import similarity as sim
 from gamepulse.functions.text import sorted_title
 
-# The scan helpers travel with the tasks, so executors need no installed copy.
+# The scan helpers travel with the tasks by value, so executors need no
+# installed copy of this package; task code refers only to them and to pandas.
 cloudpickle.register_pickle_by_value(sim)
 
 PROBE_CHUNK = 20000
@@ -86,15 +87,6 @@ def _probe_chunks(probes: DataFrame, chunk: int):
         yield [r[0] for r in keyed.where(F.col("_c") == i).select("probe").collect()]
 
 
-def _beats(cand, old, la: int) -> bool:
-    """Whether ``cand`` (lcs, length, id, name) has a higher score than ``old``, or ties with a smaller id."""
-    left = cand[0] * (la + old[1])
-    right = old[0] * (la + cand[1])
-    if la + cand[1] == 0 or la + old[1] == 0:
-        left, right = 0, 0
-    return left > right or (left == right and cand[2] < old[2])
-
-
 def _best_partials(spark, probes: list[str], cands: DataFrame) -> DataFrame:
     shared = spark.sparkContext.broadcast(probes)
 
@@ -118,7 +110,7 @@ def _best_partials(spark, probes: list[str], cands: DataFrame) -> DataFrame:
                 lcs, lb, row = found
                 cand = (lcs, lb, int(ids[row]), names[row])
                 old = best.get(probe)
-                if old is None or _beats(cand, old, len(probe)):
+                if old is None or sim.beats(cand, old, len(probe)):
                     best[probe] = cand
         if best:
             yield pd.DataFrame(
@@ -224,9 +216,7 @@ def _bigrams(col: Column) -> Column:
     ).otherwise(F.array_distinct(F.regexp_extract_all(col, F.lit("(?s)(?=(.{2}))"), 1)))
 
 
-@F.pandas_udf(IntegerType())
-def _lcs_udf(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([sim.lcs_length(x or "", y or "") for x, y in zip(a, b)], dtype="int32")
+_lcs_udf = F.pandas_udf(sim.lcs_series, IntegerType())
 
 
 def candidate_matches(probes: DataFrame, cands: DataFrame, threshold: float = MATCH_THRESHOLD,
