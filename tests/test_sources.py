@@ -56,3 +56,13 @@ def test_envelope_round_trip(spark, tmp_path):
 
 def test_envelope_job_round_trips(spark, small_dir):
     assert all(r["round_trip_ok"] for r in jobs.write_envelope_job(spark, small_dir).collect())
+
+
+def test_catalog_pages_round_trip(spark, small_dir, tmp_path):
+    from gamepulse.sources.api_pages import read_catalog_pages, write_catalog_pages
+    from gamepulse.sources.landed import Landed
+
+    landed = Landed(spark, small_dir).game_pages
+    write_catalog_pages(landed, str(tmp_path / "pages"))
+    back = read_catalog_pages(spark, str(tmp_path / "pages"))
+    assert sorted(back.collect()) == sorted(landed.collect())
