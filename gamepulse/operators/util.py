@@ -5,16 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest table broadcast by an explicit hint; anything bigger is left to the planner.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest estimated size of a table broadcast by an explicit hint.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes and column widths; no job runs)."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
-    The count runs once on the (small, fixed-size) table; a table above the
-    bound is returned unhinted and the planner joins it with a shuffle.
+
+def checked_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``df`` with a broadcast hint when its estimated size is at most ``max_bytes``.
+
+    The estimate is the one Spark's planner uses for its own broadcast
+    threshold; a table above the bound is returned unhinted and the planner
+    joins it with a shuffle (or broadcasts it at run time if adaptive execution
+    finds it small after all).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if estimated_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df

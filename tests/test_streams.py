@@ -72,3 +72,13 @@ def test_post_stream_equals_batch_in_any_order(spark, odd_dir, tmp_path):
     stream.run_available(f"{wh.root}/_checkpoint")
     want = posts_table(land.post_rows).select(*stream.table().columns)
     assert _rows(stream.table()) == _rows(want)
+
+
+def test_snapshot_fact_stream_equals_batch_facts(spark, small_dir):
+    from gamepulse.plans import jobs
+
+    cols = ["snapshot_id", "twitch_game_id", "rawg_id", "twitch_game_name", "snapshot_time",
+            "viewer_count", "stream_count", "rank_position"]
+    streamed = jobs.snapshot_fact_stream_job(spark, small_dir).select(*cols)
+    batch = jobs.load_fact_snapshots_job(spark, small_dir).select(*cols)
+    assert _rows(streamed) == _rows(batch)
