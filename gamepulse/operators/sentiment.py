@@ -50,23 +50,38 @@ def _scored_tokens(docs: DataFrame, keys: list[str], text: str, lexicon: DataFra
 
     ``carry`` names per-document columns of ``docs`` kept on every token row.
 
-    Tokens are the white-space separated pieces of the text. A token is looked
-    up lowercased, and again without leading and trailing punctuation when the
-    first lookup misses. Valence words are adjusted by capitals, by boosters
-    and dampeners among the three preceding tokens, by a negation among them,
-    and by the word 'but'; every other token scores 0.
+    Tokens are the white-space separated pieces of the text. A piece found in
+    the lexicon as it is (lowercased) is a token as it is, so emoticons such as
+    ':)' are kept; any other piece loses its leading and trailing punctuation,
+    is dropped when nothing is left, and is looked up again. Valence words are
+    adjusted by capitals, by boosters and dampeners among the three preceding
+    tokens, by a negation among them, and by the word 'but'; every other token
+    scores 0.
     """
     lex = checked_broadcast(lexicon.select("token", "kind", "valence"))
+    # Lexicon entries made only of punctuation (emoticons): a bounded, fixed list.
+    bare = [
+        r[0]
+        for r in lexicon.where(F.regexp_replace("token", _STRIP_PUNCT, "") == "").select("token").limit(10001).collect()
+    ]
+    if len(bare) > 10000:
+        raise ValueError("the lexicon has more than 10000 entries made only of punctuation")
+
+    def keep(piece: Column) -> Column:
+        return (F.regexp_replace(piece, _STRIP_PUNCT, "") != "") | F.lower(piece).isin(bare)
+
+    pieces = F.filter(split_space(F.col(text)), keep)
     base = docs.select(
         *keys,
         *carry,
         F.coalesce(F.col(text).rlike(r"\p{Ll}"), F.lit(False)).alias("_has_lower"),
-        F.posexplode_outer(split_space(F.col(text))).alias("token_no", "token"),
+        F.posexplode_outer(pieces).alias("token_no", "_raw"),
     )
+    found = base.withColumn("lk1", F.lower("_raw")).join(_lexicon_side(lex, "1"), "lk1", "left")
+    token = F.when(F.col("kind1").isNotNull(), F.col("_raw")).otherwise(F.regexp_replace("_raw", _STRIP_PUNCT, ""))
     looked = (
-        base.withColumn("lk1", F.lower("token"))
-        .withColumn("lk2", F.lower(F.regexp_replace("token", _STRIP_PUNCT, "")))
-        .join(_lexicon_side(lex, "1"), "lk1", "left")
+        found.withColumn("token", token)
+        .withColumn("lk2", F.lower("token"))
         .join(_lexicon_side(lex, "2"), "lk2", "left")
         .select(
             *keys,
@@ -76,7 +91,7 @@ def _scored_tokens(docs: DataFrame, keys: list[str], text: str, lexicon: DataFra
             "_has_lower",
             F.when(F.col("kind1").isNotNull(), F.col("kind1")).otherwise(F.col("kind2")).alias("kind"),
             F.when(F.col("kind1").isNotNull(), F.col("val1")).otherwise(F.col("val2")).alias("val"),
-            ((F.col("lk1") == "but") | (F.col("lk2") == "but")).alias("_is_but"),
+            (F.col("lk2") == "but").alias("_is_but"),
         )
     )
     ordered = Window.partitionBy(*keys).orderBy("token_no")

@@ -253,16 +253,21 @@ pieces AS (
   SELECT {k}, txt, coalesce(regexp_matches(txt, '\\p{{Ll}}'), false) AS has_lower,
          list_filter(regexp_split_to_array(txt, {_q(_WS + '+')}), lambda x: x <> '') AS toks
   FROM d WHERE txt IS NOT NULL),
+raw AS (
+  SELECT {k}, has_lower, unnest(toks) AS piece, unnest(range(0, len(toks))) AS raw_no FROM pieces),
+r1 AS (
+  SELECT raw.*, l1.kind AS kind1, l1.valence AS val1,
+    CASE WHEN l1.token IS NOT NULL THEN raw.piece ELSE regexp_replace(raw.piece, {strip}, '', 'g') END AS token
+  FROM raw LEFT JOIN lexicon_words l1 ON l1.token = lower(raw.piece)),
 t AS (
-  SELECT {k}, has_lower, unnest(toks) AS token, unnest(range(0, len(toks))) AS token_no FROM pieces),
+  SELECT *, row_number() OVER (PARTITION BY {k} ORDER BY raw_no) - 1 AS token_no
+  FROM r1 WHERE kind1 IS NOT NULL OR token <> ''),
 l AS (
   SELECT {part}, t.token_no, t.token, t.has_lower,
-    CASE WHEN l1.token IS NOT NULL THEN l1.kind ELSE l2.kind END AS kind,
-    CASE WHEN l1.token IS NOT NULL THEN l1.valence ELSE l2.valence END AS val,
-    (lower(t.token) = 'but' OR lower(regexp_replace(t.token, {strip}, '', 'g')) = 'but') AS is_but
-  FROM t
-  LEFT JOIN lexicon_words l1 ON l1.token = lower(t.token)
-  LEFT JOIN lexicon_words l2 ON l2.token = lower(regexp_replace(t.token, {strip}, '', 'g'))),
+    CASE WHEN t.kind1 IS NOT NULL THEN t.kind1 ELSE l2.kind END AS kind,
+    CASE WHEN t.kind1 IS NOT NULL THEN t.val1 ELSE l2.valence END AS val,
+    lower(t.token) = 'but' AS is_but
+  FROM t LEFT JOIN lexicon_words l2 ON l2.token = lower(t.token)),
 w AS (
   SELECT *,
     lag(kind, 1) OVER o AS k1, lag(kind, 2) OVER o AS k2, lag(kind, 3) OVER o AS k3,
