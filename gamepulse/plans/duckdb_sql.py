@@ -638,3 +638,79 @@ SELECT CAST((SELECT count(*) FROM dim) AS BIGINT) AS games,
   CASE WHEN lab.n = 0 THEN 0.0 ELSE 100.0 * lab.ng / lab.n END AS negative_pct
 FROM lab
 """
+
+
+def _profile_sql() -> str:
+    from gamepulse import schemas
+
+    keys = {"game_pages": ["id"], "stream_pages": ["snapshot_id", "id"], "post_rows": ["id"]}
+    parts = []
+    for table in ["game_pages", "category_pages", "stream_pages", "post_rows", "comment_rows"]:
+        cols = schemas.LANDED[table].fieldNames()
+        for c in cols:
+            parts.append(
+                f"SELECT '{table}' AS table_name, 'null_rate' AS metric, '{c}' AS column_name, "
+                f"CASE WHEN count(*) = 0 THEN 0.0 ELSE CAST(count(*) FILTER (WHERE \"{c}\" IS NULL) AS DOUBLE) / count(*) END AS value FROM {table}"
+            )
+        parts.append(f"SELECT '{table}', 'rows', '*', CAST(count(*) AS DOUBLE) FROM {table}")
+        parts.append(
+            f"SELECT '{table}', 'duplicate_rows', '*', CAST((SELECT count(*) FROM {table}) - "
+            f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS DOUBLE)"
+        )
+        if table in keys:
+            k = ", ".join(keys[table])
+            parts.append(
+                f"SELECT '{table}', 'repeated_keys', '{','.join(keys[table])}', CAST(count(*) AS DOUBLE) FROM "
+                f"(SELECT {k} FROM {table} GROUP BY {k} HAVING count(*) > 1)"
+            )
+    parts.append(
+        "SELECT 'stream_pages', 'orphan_rows', '*', CAST(count(*) AS DOUBLE) FROM stream_pages s "
+        "WHERE NOT EXISTS (SELECT 1 FROM category_pages c WHERE c.snapshot_id = s.snapshot_id AND c.id = s.game_id)"
+    )
+    return "\nUNION ALL ".join(parts)
+
+
+QUALITY_PROFILE = _profile_sql()
+
+CONSTRAINT_VIOLATIONS = f"""
+WITH cat AS (SELECT id AS rawg_id, name, slug FROM game_pages),
+aud AS ({AUDIENCE_ROWS}),
+pst AS (
+  SELECT {_trim('id')} AS post_id, 'gaming' AS subreddit FROM post_rows
+  WHERE body IS NOT NULL AND NOT {_is_inf('score')} AND NOT {_is_inf('comms_num')}),
+com AS (
+  SELECT 'kaggle_sentiment_' || CAST(record_no AS VARCHAR) AS comment_id,
+         lower({_trim("coalesce(nullif(sentiment, ''), 'unknown')")}) AS sentiment_label FROM comment_rows),
+v AS (
+  SELECT 'stg_rawg' AS table_name, 'rawg_id' AS column_name, 'not_null' AS rule, CAST(rawg_id AS VARCHAR) AS key_value, CAST(NULL AS INTEGER) AS length FROM cat WHERE rawg_id IS NULL
+  UNION ALL SELECT 'stg_rawg', 'name', 'max_length', CAST(rawg_id AS VARCHAR), length(name) FROM cat WHERE length(name) > 255
+  UNION ALL SELECT 'stg_rawg', 'slug', 'max_length', CAST(rawg_id AS VARCHAR), length(slug) FROM cat WHERE length(slug) > 255
+  UNION ALL SELECT 'stg_twitch', 'twitch_game_id', 'max_length', twitch_game_id, length(twitch_game_id) FROM aud WHERE length(twitch_game_id) > 50
+  UNION ALL SELECT 'stg_twitch', 'name', 'max_length', twitch_game_id, length(name) FROM aud WHERE length(name) > 255
+  UNION ALL SELECT 'stg_reddit', 'post_id', 'not_null', post_id, NULL FROM pst WHERE post_id IS NULL
+  UNION ALL SELECT 'stg_reddit', 'post_id', 'max_length', post_id, length(post_id) FROM pst WHERE length(post_id) > 20
+  UNION ALL SELECT 'stg_reddit', 'subreddit', 'max_length', post_id, length(subreddit) FROM pst WHERE length(subreddit) > 50
+  UNION ALL SELECT 'stg_reddit_comments', 'comment_id', 'max_length', comment_id, length(comment_id) FROM com WHERE length(comment_id) > 50
+  UNION ALL SELECT 'stg_reddit_comments', 'sentiment_label', 'max_length', comment_id, length(sentiment_label) FROM com WHERE length(sentiment_label) > 20)
+SELECT table_name, column_name, rule, key_value, CAST(max(length) AS INTEGER) AS length
+FROM v GROUP BY table_name, column_name, rule, key_value
+"""
+
+GENRE_TRACTION = f"""
+WITH RECURSIVE {_STAR},
+c AS ({CATALOG_STAGING}),
+el AS (
+  SELECT c.rawg_id, unnest(CAST(try_cast(json(c.genres) AS JSON[]) AS JSON[])) AS e FROM c),
+pairs AS (
+  SELECT rawg_id, CAST(json_extract(e, '$.id') AS BIGINT) AS gid,
+         min(json_extract_string(e, '$.name')) AS ename FROM el
+  WHERE json_extract(e, '$.id') IS NOT NULL GROUP BY 1, 2),
+named AS (
+  SELECT p.rawg_id, p.gid, coalesce(l.name, p.ename) AS genre_name
+  FROM pairs p LEFT JOIN (SELECT DISTINCT id, name FROM lookup_lists WHERE kind = 'genre') l ON l.id = p.gid)
+SELECT n.gid AS rawg_genre_id, min(n.genre_name) AS genre_name, CAST(count(*) AS BIGINT) AS games,
+  CAST(count(*) FILTER (WHERE m.twitch_snapshot_count > 0) AS BIGINT) AS games_with_audience,
+  avg(CAST(m.traction_score AS DOUBLE)) AS avg_traction,
+  CAST(sum(m.avg_twitch_viewers) AS DECIMAL(22,2)) AS total_avg_viewers
+FROM named n JOIN met m ON m.rawg_id = n.rawg_id GROUP BY n.gid
+"""

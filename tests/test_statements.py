@@ -36,6 +36,8 @@ PAIRS = [
     (jobs.keyword_mentions_job, S.POST_KEYWORDS, True),
     (jobs.mentioned_games_job, S.POST_GAME_LISTS, True),
     (jobs.mention_metrics_job, S.GAME_MENTION_METRICS, True),
+    (jobs.quality_profile_job, S.QUALITY_PROFILE, True),
+    (jobs.check_constraints_job, S.CONSTRAINT_VIOLATIONS, True),
     (jobs.table_counts_job, S.TABLE_COUNTS, False),
     (jobs.clear_staging_job, S.STAGING_CLEARED, False),
     (jobs.audience_stream_job, S.AUDIENCE_ROWS, False),
@@ -54,6 +56,7 @@ PAIRS = [
     (jobs.rating_vs_viewers_job, S.RATING_CORRELATION, False),
     (jobs.scorecard_job, S.GAME_SCORECARD, False),
     (jobs.kpi_cards_job, S.HEADLINE_CARDS, False),
+    (jobs.genre_traction_job, S.GENRE_TRACTION, False),
 ]
 
 
