@@ -66,3 +66,27 @@ def test_catalog_pages_round_trip(spark, small_dir, tmp_path):
     write_catalog_pages(landed, str(tmp_path / "pages"))
     back = read_catalog_pages(spark, str(tmp_path / "pages"))
     assert sorted(back.collect()) == sorted(landed.collect())
+
+
+def test_audience_pages_round_trip(spark, small_dir, tmp_path):
+    from pyspark.sql import Window
+
+    from gamepulse.sources.api_pages import read_audience_pages, write_audience_pages
+    from gamepulse.sources.landed import Landed
+
+    land = Landed(spark, small_dir)
+    heads = {
+        "category": ["snapshot_id", "snapshot_time", "fetched_at", "page"],
+        "stream": ["snapshot_id", "fetched_at", "game_id", "page"],
+    }
+    for kind, table in (("category", land.category_pages), ("stream", land.stream_pages)):
+        out = str(tmp_path / kind)
+        write_audience_pages(table, out, kind)
+        back = read_audience_pages(spark, out, kind)
+        assert back.columns == table.columns
+        # A page document keeps its elements' order; positions become array
+        # slots 0..n-1, so the landed table's gaps and repeated slots close up.
+        rest = [c for c in table.columns if c not in heads[kind] and c != "position"]
+        order = Window.partitionBy(*heads[kind]).orderBy("position", *rest)
+        expected = table.withColumn("position", (F.row_number().over(order) - 1).cast("int"))
+        assert sorted(back.collect()) == sorted(expected.select(*table.columns).collect())
