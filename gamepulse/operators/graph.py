@@ -1,46 +1,53 @@
-"""Connected components by minimum-label propagation over an edge table."""
+"""Connected components by contracting an edge table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamepulse.sources.warehouse import ensure_checkpoint_dir
+from gamepulse.sources.warehouse import stored
 
 
-def connected_components(labels: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def _ranked(column: str) -> Column:
+    """The node with its rank in front, so that the smallest rank wins."""
+    return F.struct(F.xxhash64(column).alias("h"), F.col(column).alias("n"))
+
+
+def connected_components(labels: DataFrame, edges: DataFrame) -> DataFrame:
     """Give every node the smallest initial label of its connected component.
 
-    ``labels``: (s, label) with one row per node; ``edges``: (a, b), undirected.
-    Each round replaces a node's label by the smallest label among itself and
-    its neighbours, as a join and an aggregate; rounds continue until no label
-    changes (so the answer is exact; ``max_rounds`` only guards against a
-    runaway input and raises when reached). Every round is checkpointed to the
-    shared checkpoint folder, so lineage stays short and a lost executor costs
-    at most one round.
+    ``labels``: (s, label) with one row per node; ``edges``: (a, b), undirected,
+    between nodes of ``labels``. In each round every node joins the
+    smallest-ranked node among itself and its neighbours, and the edges are
+    rewritten between the joined nodes; edges inside one joined node vanish.
+    Ranks are hashes, so a constant share of the nodes of any shape disappears
+    per round and a long chain takes logarithmically many rounds, not one per
+    link. Each round is written to the shared folder.
+
+    A node with very many neighbours is only ever the repeated key of a partial
+    aggregate or of a join whose other side has one row per node, which
+    adaptive execution splits.
     """
-    ensure_checkpoint_dir(labels.sparkSession)
-    adj = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
+    live = stored(edges.where(F.col("a") != F.col("b")).select("a", "b").distinct(), "edges")
+    roots = stored(
+        live.select(F.col("a").alias("s")).union(live.select("b")).distinct().withColumn("root", F.col("s")),
+        "roots",
     )
-    adj = adj.checkpoint()
-    cur = labels.select("s", "label").checkpoint()
-    rounds = 0
-    while True:
-        rounds += 1
-        spread = adj.join(cur.withColumnRenamed("s", "src"), "src").select(
-            F.col("dst").alias("s"), "label"
+    while not live.isEmpty():
+        both = live.union(live.select("b", "a"))
+        best = both.groupBy("a").agg(F.min(_ranked("b")).alias("m"))
+        parent = stored(best.select("a", F.least("m", _ranked("a"))["n"].alias("p")), "parents")
+        roots = stored(
+            roots.join(parent.withColumnRenamed("a", "root"), "root", "left")
+            .select("s", F.coalesce("p", "root").alias("root")),
+            "roots",
         )
-        nxt = cur.unionByName(spread).groupBy("s").agg(F.min("label").alias("label")).checkpoint()
-        changed = (
-            nxt.alias("n")
-            .join(cur.alias("c"), "s")
-            .where(F.col("n.label") != F.col("c.label"))
-            .limit(1)
-            .count()
+        onto = parent.select(F.col("a").alias("b"), F.col("p").alias("q"))
+        live = stored(
+            live.join(parent, "a").join(onto, "b").where(F.col("p") != F.col("q"))
+            .select(F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b")).distinct(),
+            "edges",
         )
-        cur = nxt
-        if changed == 0:
-            return cur
-        if max_rounds is not None and rounds >= max_rounds:
-            raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    named = labels.join(roots, "s", "left").withColumn("root", F.coalesce("root", "s"))
+    least = named.groupBy("root").agg(F.min("label").alias("label"))
+    return named.select("s", "root").join(least, "root").select("s", "label")

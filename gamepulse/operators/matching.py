@@ -411,7 +411,7 @@ def match_report(matches: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def title_clusters(catalog: DataFrame, threshold: float = MATCH_THRESHOLD, max_rounds: int | None = None) -> DataFrame:
+def title_clusters(catalog: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """Connected components of catalog games whose comparison strings score >= threshold.
 
     Games with the same comparison string are one cluster; strings joined by a
@@ -425,7 +425,7 @@ def title_clusters(catalog: DataFrame, threshold: float = MATCH_THRESHOLD, max_r
     )
     edges = similar_pairs(nodes.select("s"), threshold)
     labels = nodes.groupBy("s").agg(F.min("rawg_id").alias("label"))
-    comp = connected_components(labels, edges.select("a", "b"), max_rounds=max_rounds)
+    comp = connected_components(labels, edges.select("a", "b"))
     assigned = nodes.join(comp, "s").select("rawg_id", F.col("label").alias("cluster_id"))
     sizes = assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return assigned.join(sizes, "cluster_id").select("rawg_id", "cluster_id", "cluster_size")

@@ -46,6 +46,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and return it, read back.
+
+    Cuts the lineage of an intermediate that is read more than once: a lost
+    executor costs no recomputation beyond the stages that read the files.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/gamepulse/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 class Warehouse:
     """Versioned and appended Parquet tables under ``root``."""
 
