@@ -8,6 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gamepulse.operators.util import checked_broadcast
+from gamepulse.sources.warehouse import stored
+
 # Rows handled together inside a task; keeps very long texts from piling up in one worker.
 SLICE_BYTES = 16 * 1024 * 1024
 
@@ -42,5 +45,9 @@ def map_texts(docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch],
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose doc_id is in ``ids``; rows without a doc_id stay."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` less the rows whose doc_id is in ``ids``; rows without a doc_id stay.
+
+    The ids are stored first, so that a list of proven small size is broadcast and the texts need no shuffle.
+    """
+    gone = stored(ids.select(ids["doc_id"].alias("_gone")).distinct(), "removed-documents")
+    return docs.join(checked_broadcast(gone), docs["doc_id"] == F.col("_gone"), "left_anti")
