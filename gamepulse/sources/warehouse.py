@@ -26,16 +26,20 @@ APPENDED_TABLES = {"stg_twitch", "fact_twitch_snapshots"}
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder, as configured on the session.
+
+    Where none is set, a folder below the SQL warehouse serves; on a cluster
+    that folder must not be a local one, which other machines would not see.
+    """
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if conf_dir:
         return conf_dir.rstrip("/")
-    ctx_dir = spark.sparkContext.getCheckpointDir()
-    if ctx_dir:
-        return ctx_dir.rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder in shared storage"
-    )
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints")
+    system = path.getFileSystem(context._jsc.hadoopConfiguration())
+    if system.getScheme() == "file" and not context.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set and the warehouse is local; point it at a shared folder")
+    return str(system.makeQualified(path).toString())
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
