@@ -80,6 +80,8 @@ class WordEncoder:
         plain = unicodedata.normalize("NFC", word[:-1] if mark else word)
         plain = plain.lower() if plain.isascii() else "".join(map(str.lower, plain))
         if plain.isalpha():
+            if plain != word and plain in self.known:
+                return self.known[plain] + self.marks[mark]
             found = self.model.tokenize(plain.encode().decode("latin-1").translate(self.letters))
             return array("I", [t.id for t in found]).tobytes() + self.marks[mark]
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()

@@ -30,7 +30,7 @@ MIN_BYTES = 400
 SEED_BYTES = 16
 # String starts handled at once inside a task, and bytes of fragments ordered at once.
 BLOCK_STARTS = 2_000_000
-ORDER_BYTES = 4_000_000
+ORDER_BYTES = 1_900_000
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc, fill: int) -> np.ndarray:
@@ -89,29 +89,32 @@ def fragments(data: bytes, ends: np.ndarray, min_bytes: int) -> tuple[np.ndarray
     return tuple(map(np.concatenate, zip(*out)))
 
 
-def suffix_ranks(data: bytes, length: int) -> np.ndarray:
-    """The rank of each position among all suffixes of ``data``, ordered on their first ``length`` bytes.
+def suffix_keys(data: bytes, places: np.ndarray, length: int) -> np.ndarray:
+    """Numbers that order the suffixes at ``places`` as their first ``length`` bytes do.
 
-    Prefix doubling: the rank on 2w bytes is that of the pair of ranks on w bytes.
+    Prefix multiplying: the rank on three (in large blocks two) times as many
+    bytes is that of the ranks of its parts. The last round looks at ``places`` only.
     """
     n = len(data)
     rank = np.unique(_words(data + bytes(8), n, ">u8"), return_inverse=True)[1]
-    width = 8
-    while width < length:
-        step = min(width, length - width)
-        after = np.zeros(n, rank.dtype)
-        after[: n - step] = rank[step:] + 1
-        rank = np.unique(rank * np.int64(n + 1) + after, return_inverse=True)[1]
-        width += step
-    return rank
-
-
-def previous_and_next(rank: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether the string at each of the rising ``places`` also starts at an earlier, and at a later one."""
-    own = rank[places]
-    order = np.argsort(own, kind="stable")
-    equal = own[order][1:] == own[order][:-1]
-    earlier, later = np.zeros(len(places), bool), np.zeros(len(places), bool)
+    width, base = 8, n + 1
+    parts = 3 if base**3 < 2**63 else 2
+    while 2 * width < length:
+        step = min(width, (length - width) // (parts - 1))
+        key = rank.copy()
+        for i in range(1, parts):
+            key *= base
+            key[: max(0, n - i * step)] += rank[i * step:] + 1
+        rank = np.unique(key, return_inverse=True)[1]
+        width += (parts - 1) * step
+    return rank[places] * base + rank[places + length - width]
+
+
+def previous_and_next(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether the string of each key, in order of position, also starts at an earlier, and at a later place."""
+    order = np.argsort(keys, kind="stable")
+    equal = keys[order][1:] == keys[order][:-1]
+    earlier, later = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
     earlier[order[1:]] = equal
     later[order[:-1]] = equal
     return earlier, later
@@ -131,8 +134,8 @@ def _repeated_in(rows: list[tuple], min_bytes: int, keep_first: bool) -> Iterato
     strings = sizes - min_bytes + 1
     firsts = np.cumsum(strings) - strings
     places = np.arange(strings.sum()) - np.repeat(firsts - begins, strings)
-    earlier, later = previous_and_next(suffix_ranks(data, min_bytes), places)
-    for (seed, digest, _, copies), first, count in zip(rows, firsts.tolist(), strings.tolist()):
+    earlier, later = previous_and_next(suffix_keys(data, places, min_bytes))
+    for (seed, digest, _, copies, _), first, count in zip(rows, firsts.tolist(), strings.tolist()):
         before = earlier[first: first + count]
         own = before if keep_first else before | later[first: first + count] | (copies > 1)
         yield {"seed": seed, "digest": digest, "own": _runs(own), "strings": count}
@@ -168,7 +171,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, keep_first: bool
     # A document's list is no longer than its text.
     wanted = stored(
         found.join(shared, "seed").groupBy("doc_id", "tag")
-        .agg(F.collect_set(F.struct("start", "strings", "seed")).alias("parts")),
+        .agg(F.collect_set(F.struct("start", "strings", "seed", "seeds")).alias("parts")),
         "wanted-fragments",
     )
 
@@ -179,11 +182,12 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, keep_first: bool
                 data = text.encode()
                 for p in parts:
                     content = data[p["start"]: p["start"] + p["strings"] + min_bytes - 1]
-                    out.append((doc_id, tag, p["start"], p["seed"], xxhash.xxh3_128_digest(content), content))
-            columns = list(zip(*out)) or [[]] * 6
-            types = [batch.column("doc_id").type, pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+                    out.append((doc_id, tag, p["start"], p["seed"], p["seeds"], xxhash.xxh3_128_digest(content), content))
+            columns = list(zip(*out)) or [[]] * 7
+            types = [batch.column("doc_id").type, *[pa.int64()] * 4, pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "tag", "start", "seed", "digest", "content"]
+                [pa.array(c, t) for c, t in zip(columns, types)],
+                ["doc_id", "tag", "start", "seed", "seeds", "digest", "content"],
             )
 
     def on_row(table: DataFrame, how: str) -> DataFrame:
@@ -193,41 +197,67 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, keep_first: bool
 
     pieces = stored(
         on_row(wanted, "inner").mapInArrow(
-            cut, f"doc_id {kind}, tag long, start long, seed long, digest binary, content binary"
+            cut, f"doc_id {kind}, tag long, start long, seed long, seeds long, digest binary, content binary"
         ),
         "fragment-texts",
     )
     # Copies are combined before the shuffle; a group then holds distinct fragments only.
     distinct = pieces.groupBy("seed", "digest", "content").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "start", "tag")).alias("first")
+        F.count(F.lit(1)).alias("copies"), F.max("seeds").alias("seeds"),
+        F.min(F.struct("doc_id", "start", "tag")).alias("first"),
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[tuple] = []
-        held = 0
         schema = pa.schema([
             ("seed", pa.int64()), ("digest", pa.binary()),
             ("own", pa.list_(pa.struct([("lo", pa.int64()), ("hi", pa.int64())]))), ("strings", pa.int64()),
         ])
+        group: list[tuple] = []
+        kept: list[tuple] = []
+        alone: list[dict] = []
+        held = 0
+
+        def close() -> None:
+            """File the finished group: a lone fragment whose hash it holds once has no repeats inside."""
+            nonlocal held
+            if len(group) == 1 and group[0][4] == 1:
+                seed, digest, content, copies, _ = group[0]
+                count = len(content) - min_bytes + 1
+                whole = copies > 1 and not keep_first
+                alone.append({"seed": seed, "digest": digest, "own": [{"lo": 0, "hi": count}] * whole, "strings": count})
+            else:
+                kept.extend(group)
+                held += sum(len(r[2]) for r in group)
+            group.clear()
+
+        def flush() -> pa.RecordBatch:
+            nonlocal held
+            made = alone + (list(_repeated_in(kept, min_bytes, keep_first)) if kept else [])
+            kept.clear()
+            alone.clear()
+            held = 0
+            return pa.RecordBatch.from_pylist(made, schema)
+
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("seed", "digest", "content", "copies"))):
-                if held >= ORDER_BYTES and row[0] != kept[-1][0]:
-                    yield pa.RecordBatch.from_pylist(list(_repeated_in(kept, min_bytes, keep_first)), schema)
-                    kept, held = [], 0
-                kept.append(row)
-                held += len(row[2])
-        if kept:
-            yield pa.RecordBatch.from_pylist(list(_repeated_in(kept, min_bytes, keep_first)), schema)
-
-    firsts = stored(distinct, "distinct-fragments")
+            for row in zip(*(batch.column(c).to_pylist() for c in ("seed", "digest", "content", "copies", "seeds"))):
+                if group and row[0] != group[0][0]:
+                    close()
+                    if held >= ORDER_BYTES or len(alone) >= 10_000:
+                        yield flush()
+                group.append(row)
+        if group:
+            close()
+            yield flush()
+
     matches = stored(
-        firsts.repartition("seed").sortWithinPartitions("seed", "first").select("seed", "digest", "content", "copies")
+        distinct.repartition("seed").sortWithinPartitions("seed", "first")
+        .select("seed", "digest", "content", "copies", "seeds")
         .mapInArrow(compare, "seed long, digest binary, own array<struct<lo:long,hi:long>>, strings long"),
         "repeats",
     )
     whole = F.array(F.struct(F.lit(0).cast("long").alias("lo"), F.col("strings").alias("hi")))
-    owners = firsts.select("seed", "digest", "first")
     here = F.struct("doc_id", "start", "tag")
+    owners = pieces.groupBy("seed", "digest").agg(F.min(here).alias("first"))
     places = pieces.drop("content").join(matches, ["seed", "digest"])
     if keep_first:  # copies of a fragment after its first one go whole
         places = places.join(owners, ["seed", "digest"]).withColumn(
