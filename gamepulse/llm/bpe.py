@@ -14,6 +14,7 @@ import json
 import os
 import re
 from array import array
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ WORDS = regex.compile(
 SPACE_RUN = re.compile(r"\s\s")
 # Words whose ids a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 600_000
+# Likewise for pairs of tokens.
+REMEMBERED_PAIRS = 800_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -58,6 +61,7 @@ class TrieEncoder:
         for token, i in self.special.items():
             self.bytes[i] = token.encode()
         self.sizes = list(map(len, self.bytes))
+        self.decimals = [b"%d" % i for i in range(size)]
         self.longest = max(map(len, vocabulary))
         self.rank: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
@@ -69,7 +73,7 @@ class TrieEncoder:
         self.split_special = (
             regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         )
-        self.follows: dict[tuple[int, int], bool] = {}
+        self.follows: dict[int, bool] = {}
         self.edges: dict[tuple[int, int], list[tuple[int, float]]] = {}
         self.known: dict[str, bytes] = {}
 
@@ -92,7 +96,7 @@ class TrieEncoder:
         Of equal merges the leftmost is made first, so one across the border
         loses to its like inside ``left`` and beats its like inside ``right``.
         """
-        known = self.follows.get((left, right))
+        known = self.follows.get(left << 20 | right)
         if known is None:
             rank = self.rank
             known = True
@@ -104,9 +108,9 @@ class TrieEncoder:
                         break
                 if not known:
                     break
-            if len(self.follows) > 2_000_000:
+            if len(self.follows) > REMEMBERED_PAIRS:
                 self.follows.clear()
-            self.follows[left, right] = known
+            self.follows[left << 20 | right] = known
         return known
 
     def walk(self, words: list[bytes]) -> list[list[int]]:
@@ -124,7 +128,7 @@ class TrieEncoder:
                 for start in (begin, *range(stop - 1, begin, -1), *range(begin - 1, max(-1, stop - longest - 1), -1)):
                     token = ids.get(word[start:stop])
                     if token is not None and (
-                        start == 0 or (follows.get((last[start], token)) or may_follow(last[start], token))
+                        start == 0 or (follows.get(last[start] << 20 | token) or may_follow(last[start], token))
                     ):
                         last.append(token)
                         begin = start
@@ -202,6 +206,30 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     return map_texts(texts(docs), work, f"doc_id {kind}, ids array<int>")
 
 
+def digest_encoding(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256): digests of the ids and of the text they decode to.
+
+    The ids are hashed as decimal numbers joined by commas, the decoded text as
+    UTF-8. This compares encodings of a whole corpus without storing the ids.
+    """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        encoder = trie_encoder(vocabulary)
+        counts, numbers, decoded = [], [], []
+        for made in encoder.encode(batch.column("text").to_pylist()):
+            ids = made.tolist()
+            counts.append(len(ids))
+            numbers.append(sha256(b",".join(map(encoder.decimals.__getitem__, ids))).hexdigest())
+            decoded.append(sha256(encoder.decode(ids).encode()).hexdigest())
+        return pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(numbers, pa.string()), pa.array(decoded, pa.string())],
+            ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+        )
+
+    return map_texts(texts(docs), work, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
 def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """(doc_id, ids, text): ``encoded`` with the text its ids stand for; null ids give an empty text."""
     kind = encoded.schema["doc_id"].dataType.simpleString()
@@ -209,7 +237,7 @@ def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
     def task(batches):
         decode = trie_encoder(vocabulary).decode
         for batch in slices(batches, "ids"):
-            text = pa.array([decode(ids or []) for ids in batch.column("ids").to_pylist()], pa.string())
+            text = pa.array([decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in batch.column("ids")], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), text], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(task, f"doc_id {kind}, ids array<int>, text string")

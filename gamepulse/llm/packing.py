@@ -36,7 +36,7 @@ INNER_STEP = 64
 # Tokens packed together; a worker holds one such block at a time (a longer document comes whole).
 BLOCK_TOKENS = 4_000_000
 # Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 800_000
 
 
 class WordEncoder:
@@ -77,13 +77,17 @@ class WordEncoder:
     def _word(self, word: str) -> bytes:
         """The ids of one word. Letters, and a mark after them, go straight to the merge model in its own alphabet."""
         mark = word[-1] if word[-1] in ",." else ""
-        plain = unicodedata.normalize("NFC", word[:-1] if mark else word)
-        plain = plain.lower() if plain.isascii() else "".join(map(str.lower, plain))
+        plain = word[:-1] if mark else word
+        if plain.isascii():
+            plain = plain.lower()
+        else:
+            plain = "".join(map(str.lower, unicodedata.normalize("NFC", plain)))
         if plain.isalpha():
-            if plain != word and plain in self.known:
-                return self.known[plain] + self.marks[mark]
-            found = self.model.tokenize(plain.encode().decode("latin-1").translate(self.letters))
-            return array("I", [t.id for t in found]).tobytes() + self.marks[mark]
+            ids = self.known.get(plain)
+            if ids is None:
+                found = self.model.tokenize(plain if plain.isascii() else plain.encode().decode("latin-1").translate(self.letters))
+                ids = self.known[plain] = array("I", [t.id for t in found]).tobytes()
+            return ids + self.marks[mark] if mark else ids
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse.llm import line_quality, lm_scoring, toxicity
-from gamepulse.llm.bpe import decode_documents, encode_documents
+from gamepulse.llm.bpe import digest_encoding
 from gamepulse.llm.exact_dedup import exact_duplicates
 from gamepulse.llm.packing import pack_documents
 from gamepulse.llm.paragraph_dedup import removed_passages
@@ -40,14 +40,7 @@ def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
-    vocabulary = tokenizer_file("byte_bpe_50k.json")
-    back = decode_documents(encode_documents(documents(spark, folder), vocabulary), vocabulary)
-    return back.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
-    )
+    return digest_encoding(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"))
 
 
 def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
