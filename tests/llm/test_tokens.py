@@ -45,7 +45,7 @@ def test_encoded_documents_round_trip(corpus, texts, folder):
 def test_packed_pieces_hold_every_token_once(corpus, texts, folder):
     path = os.path.join(folder, "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
-    pieces = packing.pack_documents(corpus, path, length=256).collect()
+    pieces = packing.pack_documents(corpus, path).collect()
     sequences, documents = defaultdict(list), defaultdict(list)
     for p in pieces:
         sequences[p.sequence_id].append(p)
@@ -61,10 +61,10 @@ def test_packed_pieces_hold_every_token_once(corpus, texts, folder):
         own.sort(key=lambda p: p.offset)
         size = sum(p.length for p in own)
         assert [p.offset for p in own] == np.cumsum([0, *[p.length for p in own[:-1]]]).tolist()
-        assert size <= 256
-        padding += 0 if size.bit_count() == 1 else 256 - size
+        assert size <= 2048
+        padding += 0 if size.bit_count() == 1 else 2048 - size
         total += size
-    assert padding < 0.06 * total
+    assert padding < 0.03 * total
 
 
 def test_cuts_are_the_cheapest():
