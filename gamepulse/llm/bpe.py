@@ -9,7 +9,6 @@ vocabulary entry ending there that may follow the last token before it.
 
 from __future__ import annotations
 
-import functools
 import json
 import os
 import re
@@ -21,7 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from gamepulse.llm.tables import map_texts, slices, texts
+from gamepulse.llm.tables import held, map_texts, slices, texts
 
 # How byte-level vocabularies split a text before any merge.
 WORDS = regex.compile(
@@ -31,9 +30,9 @@ WORDS = regex.compile(
 # Two white-space characters in a row.
 SPACE_RUN = re.compile(r"\s\s")
 # Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 # Likewise for pairs of tokens.
-REMEMBERED_PAIRS = 800_000
+REMEMBERED_PAIRS = 500_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -182,9 +181,9 @@ class TrieEncoder:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
-@functools.lru_cache(maxsize=2)
 def trie_encoder(path: str) -> TrieEncoder:
-    return TrieEncoder(path)
+    """This worker's encoder for the vocabulary at ``path``."""
+    return held(("trie", path), lambda: TrieEncoder(path))
 
 
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:

@@ -10,7 +10,6 @@ kept in rising order gives in constant time.
 
 from __future__ import annotations
 
-import functools
 import os
 import unicodedata
 import zlib
@@ -24,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from gamepulse.llm.bpe import byte_letters
-from gamepulse.llm.tables import slices, texts
+from gamepulse.llm.tables import held, slices, texts
 
 SEQUENCE_LENGTH = 2048
 END_ID = 1
@@ -36,7 +35,7 @@ INNER_STEP = 64
 # Tokens packed together; a worker holds one such block at a time (a longer document comes whole).
 BLOCK_TOKENS = 4_000_000
 # Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 500_000
 
 
 class WordEncoder:
@@ -91,11 +90,6 @@ class WordEncoder:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
 
-@functools.lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
-
-
 def cut_points(ends: np.ndarray, sentences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions where a sequence may end, and the cost of each.
 
@@ -203,7 +197,7 @@ def pack_documents(
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = encoder(tokenizer)
+        made = held(("words", tokenizer), lambda: WordEncoder(tokenizer))
         first = TaskContext.get().partitionId() << 40
         ids, tokens, held, id_type = [], [], 0, None
         for batch in slices(batches):

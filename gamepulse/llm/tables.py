@@ -15,6 +15,21 @@ from gamepulse.sources.warehouse import stored
 SLICE_BYTES = 16 * 1024 * 1024
 
 
+_held: dict[tuple, object] = {}
+
+
+def held(key: tuple, make: Callable[[], object]) -> object:
+    """What ``make`` gives, kept by this worker process for its next tasks.
+
+    Only the latest such object is kept: workers live on from job to job, and
+    the memories of one operator must not add to those of the next.
+    """
+    if key not in _held:
+        _held.clear()
+        _held[key] = make()
+    return _held[key]
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The landed documents of ``folder``."""
     return spark.read.parquet(f"{folder}/documents.parquet")

@@ -12,14 +12,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamepulse.llm.tables import map_texts, texts
+from gamepulse.llm.tables import held, map_texts, texts
 
 LANDMARKS = 96
 # Score from which a text is taken for toxic.
@@ -29,13 +29,15 @@ ALIKE = 0.85
 # Kernel values below this are chance likenesses and count as none.
 CLOSE = 0.3
 # Labelled documents used for training at most, chosen by a hash of their id.
-TRAINING_ROWS = 6000
+TRAINING_ROWS = 4000
 GAP = np.float32(0.6)
 WORD_LETTERS = 16
 LANDMARK_LETTERS = 12
 # Share of a landmark's letters that a word must have to be compared with it.
 SHARED_LETTERS = 0.75
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
+# Texts described together.
+TOGETHER = 500
 EDGES = ".,;:!?()[]{}\"'|*#<>-_"
 # A sentence or line with its end.
 SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+|[^.!?\n]+")
@@ -95,6 +97,7 @@ class Model:
         self.needed = np.ceil(np.bitwise_count(self.sets) * SHARED_LETTERS)
         self.own = np.sqrt(subsequence_kernel(self.letters, self.letters))
         self.near: dict[str, list[tuple[int, float]]] = {}
+        self.seen: set[str] = set()
 
     def closeness(self, words: list[str]) -> None:
         """Remember how close each new word comes to the landmarks that share its letters."""
@@ -117,9 +120,11 @@ class Model:
 
     def describe(self, values: list[str]) -> np.ndarray:
         """Per text, the kernel of its closest word with each landmark."""
+        if len(values) > TOGETHER:
+            return np.vstack([self.describe(values[i: i + TOGETHER]) for i in range(0, len(values), TOGETHER)])
         split = [words_of(v) for v in values]
         out = np.zeros((len(values), len(self.landmarks)), np.float32)
-        seen = self.__dict__.setdefault("seen", set())
+        seen = self.seen
         new = set().union(*split) - seen
         if len(seen) + len(new) > REMEMBERED_WORDS:
             seen.clear()
@@ -217,8 +222,8 @@ def train(values: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS) -> M
         slope = design.T @ (toxic - p) - 1e-2 * line
         curve = (design * (p * (1 - p))[:, None]).T @ design + 1e-2 * np.eye(2)
         line = line + np.linalg.solve(curve, slope)
-    model.weights, model.slope, model.offset = w, float(line[0]), float(line[1])
-    return model
+    # A fresh model, without what this one remembers of the training texts.
+    return Model(chosen, model.whiten, w, float(line[0]), float(line[1]))
 
 
 def train_on(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> Model:
@@ -242,7 +247,8 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        scores = shared.value.score(batch.column("text").to_pylist())
+        own = held(("toxicity", id(shared.value)), lambda: replace(shared.value))
+        scores = own.score(batch.column("text").to_pylist())
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     return map_texts(texts(docs), work, f"doc_id {kind}, score double")
