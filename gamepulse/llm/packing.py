@@ -199,17 +199,17 @@ def pack_documents(
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made = held(("words", tokenizer), lambda: WordEncoder(tokenizer))
         first = TaskContext.get().partitionId() << 40
-        ids, tokens, held, id_type = [], [], 0, None
+        ids, tokens, waiting, id_type = [], [], 0, None
         for batch in slices(batches):
             id_type = batch.column("doc_id").type
             ids += batch.column("doc_id").to_pylist()
             new = made.encode(batch.column("text").to_pylist(), end_id)
             tokens += new
-            held += sum(map(len, new))
-            if held >= BLOCK_TOKENS:
+            waiting += sum(map(len, new))
+            if waiting >= BLOCK_TOKENS:
                 out = _pieces(ids, tokens, made.sentence_ends, length, first, id_type, with_ids)
                 first = out.column("sequence_id")[-1].as_py() + 1
-                ids, tokens, held = [], [], 0
+                ids, tokens, waiting = [], [], 0
                 yield out
         if ids:
             yield _pieces(ids, tokens, made.sentence_ends, length, first, id_type, with_ids)
