@@ -33,9 +33,9 @@ INNER_CUT = 48
 # Distance of the cut points inside long sentences.
 INNER_STEP = 64
 # Tokens packed together; a worker holds one such block at a time (a longer document comes whole).
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 1_500_000
 # Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 400_000
 
 
 class WordEncoder:

@@ -225,14 +225,18 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """``docs`` with every repeated passage but its first copy cut from ``text``; all rows and columns stay."""
 
-    def cut(text: str | None, gone: list | None) -> str | None:
-        if not gone:
-            return text
-        parts = paragraphs(text)
-        for a, b in reversed(removed_runs(parts, [g["place"] for g in gone], min_words)):
-            del parts[a:b]
-        return "".join(parts)
-
-    rest = F.udf(cut, "string", useArrow=True)
-    rows = _with_gone(docs, similarity, recall)
-    return rows.withColumn("text", rest("text", "_gone")).select(*docs.columns)
+    names = docs.columns
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            values = batch.column("text").to_pylist()
+            for row, gone in enumerate(batch.column("_gone").to_pylist()):
+                if gone:
+                    parts = paragraphs(values[row])
+                    for a, b in reversed(removed_runs(parts, [g["place"] for g in gone], min_words)):
+                        del parts[a:b]
+                    values[row] = "".join(parts)
+            columns = {n: batch.column(n) for n in names} | {"text": pa.array(values, batch.column("text").type)}
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    return _with_gone(docs, similarity, recall).mapInArrow(cut, docs.schema)

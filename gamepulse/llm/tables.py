@@ -12,7 +12,7 @@ from gamepulse.operators.util import checked_broadcast
 from gamepulse.sources.warehouse import stored
 
 # Rows handled together inside a task; keeps very long texts from piling up in one worker.
-SLICE_BYTES = 16 * 1024 * 1024
+SLICE_BYTES = 4 * 1024 * 1024
 
 
 _held: dict[tuple, object] = {}
