@@ -258,7 +258,7 @@ def warehouse_summary(dim: DataFrame, facts: DataFrame, post_facts: DataFrame) -
     snaps = facts.agg(
         F.count(F.lit(1)).alias("total_snapshots"),
         F.coalesce(F.avg("viewer_count"), F.lit(0.0)).alias("avg_viewers"),
-        F.coalesce(F.max("viewer_count"), F.lit(0).cast("long")).alias("max_viewers"),
+        F.coalesce(F.max("viewer_count"), F.lit(0).cast("long")).alias("peak_viewers"),
     )
     posts = post_facts.agg(
         F.count(F.lit(1)).alias("total_posts"),
@@ -294,9 +294,4 @@ def weighted_traction(metrics: DataFrame, dim: DataFrame, mentions: DataFrame) -
         + 0.2 * F.coalesce(F.col("metacritic_score"), F.lit(0)) / 100
         + 0.1 * F.coalesce(F.col("rating").cast("double"), F.lit(0.0)) / 5
     )
-    return joined.select(
-        "rawg_id",
-        v.alias("viewers_norm"),
-        m.alias("mentions_norm"),
-        F.round(score, 2).alias("weighted_traction"),
-    )
+    return joined.select("rawg_id", score.alias("weighted_score"))
