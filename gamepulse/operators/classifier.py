@@ -4,7 +4,7 @@ Pipeline: tokenise on non-word characters, hash term frequencies, weight by
 inverse document frequency, scale each document to unit length (so long posts
 are not judged more confidently than the short comments the model learns
 from), and fit a multinomial logistic regression. Rows are split into
-training and held-out sets by a hash of their source position, so the
+training and held-out sets by their record number, so the
 split is the same on every run and on any partitioning. Everything runs as
 distributed Spark ML stages; nothing is collected to the driver except the
 fitted coefficients.
@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LABELS = ["positive", "negative", "neutral"]
-HOLDOUT_PERCENT = 20
+# Records whose number is divisible by this are held out.
+HELD_OUT_EVERY = 5
 NUM_FEATURES = 1 << 16
 
 
@@ -35,10 +36,10 @@ def labelled_examples(comment_rows: DataFrame) -> DataFrame:
     )
 
 
-def split_examples(examples: DataFrame, holdout_percent: int = HOLDOUT_PERCENT):
-    """(train, held_out) by a stable hash of the source row."""
-    bucket = F.pmod(F.xxhash64("row.file_name", "row.record_no"), F.lit(100))
-    return examples.where(bucket >= holdout_percent), examples.where(bucket < holdout_percent)
+def split_examples(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(train, held_out): every fifth record of a file is held out."""
+    held_out = F.pmod(F.col("row.record_no"), F.lit(HELD_OUT_EVERY)) == 0
+    return examples.where(~held_out), examples.where(held_out)
 
 
 def build_pipeline(reg: float = 0.03, iterations: int = 100) -> Pipeline:
@@ -52,52 +53,40 @@ def build_pipeline(reg: float = 0.03, iterations: int = 100) -> Pipeline:
     return Pipeline(stages=[indexer, tokens, tf, idf, unit, lr, to_label])
 
 
-def train(comment_rows: DataFrame, holdout_percent: int = HOLDOUT_PERCENT) -> tuple[PipelineModel, DataFrame]:
+def train(comment_rows: DataFrame) -> tuple[PipelineModel, DataFrame]:
     """Fit on the training split of cleaned comment rows; return the model and its held-out report."""
-    train_set, held_out = split_examples(labelled_examples(comment_rows), holdout_percent)
+    train_set, held_out = split_examples(labelled_examples(comment_rows))
     model = build_pipeline().fit(train_set)
-    return model, evaluate(model, held_out, train_set)
-
-
-def evaluate(model: PipelineModel, held_out: DataFrame, train_set: DataFrame) -> DataFrame:
-    """Held-out accuracy, macro F1 and the majority-class baseline, as one row per metric."""
-    pred = model.transform(held_out).select("sentiment_label", "predicted_label")
-    per_class = []
-    for lab in LABELS:
-        tp = F.count_if((F.col("sentiment_label") == lab) & (F.col("predicted_label") == lab))
-        fp = F.count_if((F.col("sentiment_label") != lab) & (F.col("predicted_label") == lab))
-        fn = F.count_if((F.col("sentiment_label") == lab) & (F.col("predicted_label") != lab))
-        per_class.append((lab, tp, fp, fn))
-    aggs = [F.count(F.lit(1)).alias("n"), F.count_if(F.col("sentiment_label") == F.col("predicted_label")).alias("hits")]
-    for lab, tp, fp, fn in per_class:
-        aggs += [tp.alias(f"tp_{lab}"), fp.alias(f"fp_{lab}"), fn.alias(f"fn_{lab}")]
-    counts = pred.agg(*aggs)
-    f1s = [
-        F.coalesce(
-            F.try_divide(2 * F.col(f"tp_{lab}"), 2 * F.col(f"tp_{lab}") + F.col(f"fp_{lab}") + F.col(f"fn_{lab}")),
-            F.lit(0.0),
+    return model, evaluate(model, held_out)
+
+
+def evaluate(model: PipelineModel, held_out: DataFrame) -> DataFrame:
+    """Support, precision and recall per class, and for all held-out rows as 'overall' (both are then the accuracy)."""
+    true, guess = F.col("sentiment_label"), F.col("predicted_label")
+    share = lambda hits, of: F.coalesce(F.try_divide(hits, of), F.lit(0.0))
+    hits = F.count_if(true == guess)
+    rows = [
+        F.struct(
+            F.lit(name).alias("label"), F.count_if(true == name).alias("support"),
+            share(F.count_if((true == name) & (guess == name)), F.count_if(guess == name)).alias("precision"),
+            share(F.count_if((true == name) & (guess == name)), F.count_if(true == name)).alias("recall"),
         )
-        for lab in LABELS
+        for name in LABELS
     ]
-    majority = train_set.groupBy("sentiment_label").count().orderBy(F.desc("count"), "sentiment_label").limit(1)
-    majority_label = majority.select("sentiment_label").scalar()
-    base_hits = held_out.agg(F.count_if(F.col("sentiment_label") == majority_label)).scalar()
-    metrics = counts.select(
-        F.col("n").alias("held_out_rows"),
-        F.coalesce(F.try_divide(F.col("hits"), F.col("n")), F.lit(0.0)).alias("accuracy"),
-        (sum(f1s) / len(LABELS)).alias("macro_f1"),
-        F.coalesce(F.try_divide(base_hits, F.col("n")), F.lit(0.0)).alias("majority_accuracy"),
-    )
-    return metrics.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
-                    for m in ("held_out_rows", "accuracy", "macro_f1", "majority_accuracy")
-                ]
-            )
-        ).alias("m")
-    ).select("m.metric", "m.value")
+    every = F.count(F.lit(1))
+    rows.append(F.struct(
+        F.lit("overall").alias("label"), every.alias("support"),
+        share(hits, every).alias("precision"), share(hits, every).alias("recall"),
+    ))
+    return model.transform(held_out).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
+def model_path(comment_rows: DataFrame, folder: str) -> str:
+    """Where the model of these comments belongs below ``folder``: the name follows from the rows, in any order."""
+    mark = comment_rows.agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.bit_xor(F.xxhash64(*comment_rows.columns)), F.lit(0)).alias("hash")
+    ).first()
+    return f"{folder}/comment-sentiment-{mark['rows']}-{mark['hash'] & (1 << 64) - 1:016x}"
 
 
 def predict(model: PipelineModel, docs: DataFrame, key: str = "post_id", text: str = "text") -> DataFrame:

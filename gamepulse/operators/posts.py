@@ -72,10 +72,16 @@ def upsert_posts(stored: DataFrame | None, cleaned: DataFrame) -> DataFrame:
     Score and comment count come from the latest row in source order, every
     other column from the earliest; replays and arrival order change nothing.
     """
-    rows = cleaned.select("post_id", *POST_FIRST, *POST_LAST, "first_row", "last_row")
+    last = _with_load_time(POST_LAST, cleaned)
+    rows = cleaned.select("post_id", *POST_FIRST, *last, "first_row", "last_row")
     if stored is not None:
         rows = rows.unionByName(stored.select(*rows.columns))
-    return merge_first_last(rows, ["post_id"], POST_FIRST, POST_LAST)
+    return merge_first_last(rows, ["post_id"], POST_FIRST, last)
+
+
+def _with_load_time(last: list[str], cleaned: DataFrame) -> list[str]:
+    """The columns a later row replaces: the load time is one of them where rows carry it."""
+    return last + [c for c in ("loaded_at",) if c in cleaned.columns]
 
 
 def stage_posts(posts: DataFrame) -> DataFrame:
@@ -110,10 +116,11 @@ def clean_comments(rows: DataFrame) -> DataFrame:
 
 def upsert_comments(stored: DataFrame | None, cleaned: DataFrame) -> DataFrame:
     """Merge comments on comment_id: label and score from the latest row, the rest from the first."""
-    rows = cleaned.select("comment_id", *COMMENT_FIRST, *COMMENT_LAST, "first_row", "last_row")
+    last = _with_load_time(COMMENT_LAST, cleaned)
+    rows = cleaned.select("comment_id", *COMMENT_FIRST, *last, "first_row", "last_row")
     if stored is not None:
         rows = rows.unionByName(stored.select(*rows.columns))
-    return merge_first_last(rows, ["comment_id"], COMMENT_FIRST, COMMENT_LAST)
+    return merge_first_last(rows, ["comment_id"], COMMENT_FIRST, last)
 
 
 def comments_table(rows: DataFrame) -> DataFrame:

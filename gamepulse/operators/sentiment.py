@@ -59,19 +59,14 @@ def _scored_tokens(docs: DataFrame, keys: list[str], text: str, lexicon: DataFra
     scores 0.
     """
     lex = checked_broadcast(lexicon.select("token", "kind", "valence"))
-    # Lexicon entries made only of punctuation (emoticons): a bounded, fixed list.
-    bare = [
-        r[0]
-        for r in lexicon.where(F.regexp_replace("token", _STRIP_PUNCT, "") == "").select("token").limit(10001).collect()
-    ]
-    if len(bare) > 10000:
-        raise ValueError("the lexicon has more than 10000 entries made only of punctuation")
+    # Lexicon entries made only of punctuation (emoticons).
+    emoticons = lexicon.where(F.regexp_replace("token", _STRIP_PUNCT, "") == "").agg(F.collect_set("token")).scalar()
 
     def keep(piece: Column) -> Column:
-        return (F.regexp_replace(piece, _STRIP_PUNCT, "") != "") | F.lower(piece).isin(bare)
+        return (F.regexp_replace(piece, _STRIP_PUNCT, "") != "") | F.array_contains("_emoticons", F.lower(piece))
 
     pieces = F.filter(split_space(F.col(text)), keep)
-    base = docs.select(
+    base = docs.withColumn("_emoticons", emoticons).select(
         *keys,
         *carry,
         F.coalesce(F.col(text).rlike(r"\p{Ll}"), F.lit(False)).alias("_has_lower"),

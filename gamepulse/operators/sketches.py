@@ -1,8 +1,8 @@
-"""Approximate audience statistics per category: quantiles and distinct streamers.
+"""Audience statistics per category: quantiles of viewers and distinct streamers.
 
-Both use mergeable sketches (Greenwald-Khanna quantile summaries and
-HyperLogLog++), which Spark combines map-side, so a category holding a large
-share of all rows is summarised in every task before anything is shuffled.
+Quantiles use mergeable Greenwald-Khanna summaries, which Spark combines
+map-side, so a category holding a large share of all rows is summarised in
+every task before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 
 # Quantile accuracy: the rank error is at most 1 / QUANTILE_ACCURACY of the group size.
 QUANTILE_ACCURACY = 1000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.02
-# Groups whose estimate is at most this are recounted exactly.
-EXACT_BELOW = 200
 
 
 def viewer_quantiles(streams: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -31,32 +27,12 @@ def viewer_quantiles(streams: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> D
     )
 
 
-def unique_streamers(streams: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per game_id: exact row count and an estimate of distinct user_login values.
+def unique_streamers(streams: DataFrame) -> DataFrame:
+    """Per game_id: row count and number of distinct user_login values.
 
-    The estimate comes from a HyperLogLog++ sketch. Groups whose estimate is
-    small are recounted exactly from their distinct (game_id, user_login)
-    pairs, so small groups are exact while large ones never shuffle their
-    distinct values.
+    Rows are first combined per (game_id, user_login), which spreads a category
+    with a large share of the rows over all tasks; one scan gives both numbers.
     """
-    est = streams.groupBy("game_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("user_login", rsd).alias("_est"),
-    )
-    small = est.where(F.col("_est") <= exact_below).select("game_id")
-    exact = (
-        streams.join(small, "game_id", "left_semi")
-        .where(F.col("user_login").isNotNull())
-        .select("game_id", "user_login")
-        .distinct()
-        .groupBy("game_id")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, "game_id", "left").select(
-        "game_id",
-        "rows",
-        F.when(F.col("_est") <= exact_below, F.coalesce(F.col("_exact"), F.lit(0)))
-        .otherwise(F.col("_est"))
-        .cast("long")
-        .alias("streamers"),
+    return streams.groupBy("game_id", "user_login").agg(F.count(F.lit(1)).alias("_n")).groupBy("game_id").agg(
+        F.sum("_n").alias("rows"), F.count("user_login").alias("streamers")
     )

@@ -211,18 +211,25 @@ def rank_descending(values: DataFrame, value: str, weight: str, buckets: int = 1
     )
 
 
-def upsert_fact_posts(stored: DataFrame | None, posts: DataFrame, scores: DataFrame) -> DataFrame:
+POST_FACT_COLUMNS = [
+    "post_id", "subreddit", "title", "selftext", "score", "num_comments", "created_utc",
+    "sentiment_score", "mentioned_games", "data_source",
+]
+
+
+def upsert_fact_posts(stored: DataFrame | None, posts: DataFrame, scores: DataFrame, run_ts: Column) -> DataFrame:
     """Post facts: staged posts with their stored sentiment score, upserted on post_id.
 
-    A known post changes only score, comment count and sentiment score.
+    A known post changes only score, comment count and sentiment score; a new
+    one is stamped with the run's clock as created_at.
     """
     if "sentiment_score" in posts.columns:
         posts = posts.drop("sentiment_score")
     incoming = posts.where(F.col("post_id").isNotNull()).join(
         scores.select("post_id", "sentiment_score"), "post_id", "left"
     ).select(
-        "post_id", "title", "score", "num_comments", "created_utc", "sentiment_score",
-        F.lit(None).cast("array<string>").alias("mentioned_games"),
+        "post_id", "subreddit", "title", "selftext", "score", "num_comments", "created_utc", "sentiment_score",
+        F.lit(None).cast("array<string>").alias("mentioned_games"), "data_source", run_ts.alias("created_at"),
     )
     if stored is None:
         return incoming
@@ -239,12 +246,7 @@ def upsert_fact_posts(stored: DataFrame | None, posts: DataFrame, scores: DataFr
 
     return both.select(
         F.coalesce(F.col("s.post_id"), F.col("i.post_id")).alias("post_id"),
-        pick("title", False),
-        pick("score", True),
-        pick("num_comments", True),
-        pick("created_utc", False),
-        pick("sentiment_score", True),
-        pick("mentioned_games", False),
+        *[pick(c, c in ("score", "num_comments", "sentiment_score")) for c in incoming.columns if c != "post_id"],
     )
 
 

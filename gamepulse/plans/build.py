@@ -96,7 +96,7 @@ class Build:
 
     @cached_property
     def post_facts(self) -> DataFrame:
-        return star.upsert_fact_posts(None, self.posts, self.post_scores)
+        return star.upsert_fact_posts(None, self.posts, self.post_scores, self.run_ts)
 
     @cached_property
     def mentions(self) -> DataFrame:

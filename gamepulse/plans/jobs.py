@@ -225,8 +225,11 @@ def warehouse_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_fact_posts_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Post facts with their stored sentiment score."""
-    return Build(spark, folder).post_facts
+    """Post facts with their stored sentiment score, written to the warehouse."""
+    from gamepulse.sources.warehouse import Warehouse
+
+    facts = Warehouse.fresh(spark, "post-facts").write("fact_reddit_posts", Build(spark, folder).post_facts)
+    return facts.select(*star.POST_FACT_COLUMNS)
 
 
 # ----------------------------------------------------------------------- posts
@@ -410,7 +413,7 @@ def approx_viewer_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_unique_streamers_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate distinct streamers per category (exact for small categories)."""
+    """Distinct streamers per category."""
     from gamepulse.operators.sketches import unique_streamers
 
     return unique_streamers(Landed(spark, folder).stream_pages)
@@ -425,32 +428,88 @@ def approx_title_candidates_job(spark: SparkSession, folder: str) -> DataFrame:
     return matching.approx_title_candidates(land.category_pages.select("name"), catalog_names)
 
 
-def _trained(spark: SparkSession, folder: str):
+def _saved_model(spark: SparkSession, comments: DataFrame):
+    """The stored comment classifier of these rows, or None, and where it belongs."""
+    from pyspark.ml import PipelineModel
+
     from gamepulse.operators import classifier
-    from gamepulse.sources.warehouse import Warehouse
+    from gamepulse.sources.warehouse import ensure_checkpoint_dir, path_exists
 
-    b = Build(spark, folder)
-    model, report = classifier.train(posts.clean_comments(b.landed.comment_rows))
-    wh = Warehouse.fresh(spark, "model")
-    model.write().overwrite().save(f"{wh.root}/comment_sentiment_model")
-    return b, model, report
+    path = classifier.model_path(comments, f"{ensure_checkpoint_dir(spark)}/gamepulse")
+    return (PipelineModel.load(path) if path_exists(spark, path) else None), path
+
+
+def _train_and_save(spark: SparkSession, comments: DataFrame, path: str):
+    from gamepulse.operators import classifier
+    from gamepulse.sources.warehouse import publish
+
+    model, report = classifier.train(posts.clean_comments(comments))
+    publish(spark, path, lambda draft: model.write().save(draft))
+    return model, report
 
 
 def train_comment_sentiment_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Train the comment sentiment classifier; report held-out accuracy, macro F1 and the baseline."""
-    _, _, report = _trained(spark, folder)
-    return report
+    """Train and save the comment sentiment classifier; report its held-out quality per class."""
+    comments = Landed(spark, folder).comment_rows
+    _, path = _saved_model(spark, comments)
+    return _train_and_save(spark, comments, path)[1]
 
 
 def predict_post_sentiment_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Label every staged post with the trained comment classifier and its confidence."""
+    """Label every staged post with the saved comment classifier, trained first where there is none."""
     from gamepulse.operators import classifier
 
-    b, model, _ = _trained(spark, folder)
+    b = Build(spark, folder)
+    model, path = _saved_model(spark, b.landed.comment_rows)
+    model = model or _train_and_save(spark, b.landed.comment_rows, path)[0]
     docs = b.posts.select("post_id", mentions.mention_text(b.posts).alias("text"))
     return classifier.predict(model, docs)
 
 
+def lexicon_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of the labelled comments with their labels and their lexicon valence."""
+    from gamepulse.operators.classifier import labelled_examples
+    from gamepulse.operators.lexicon import lexicon_audit
+
+    land = Landed(spark, folder)
+    return lexicon_audit(labelled_examples(posts.clean_comments(land.comment_rows)), land.lexicon_words)
+
+
+# --------------------------------------------------------------------- trends
+
+
+def attention_trends_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Audience, mentions and sentiment of every game month by month."""
+    from gamepulse.operators.trends import attention_trends
+
+    b = Build(spark, folder)
+    return attention_trends(b.facts, b.mentions, b.posts, b.post_scores)
+
+
+def launch_impact_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts and sentiment about every game in the years before and after its release."""
+    from gamepulse.operators.trends import launch_impact
+
+    b = Build(spark, folder)
+    return launch_impact(b.catalog, b.mentions, b.posts, b.post_scores)
+
+
+def streamer_overlap_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of game categories that share streamers."""
+    from gamepulse.operators.overlap import streamer_overlap
+
+    land = Landed(spark, folder)
+    return streamer_overlap(aud.exclude_categories(land.category_pages), land.stream_pages)
+
+
+def load_envelopes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed envelope documents, loaded into the four staging tables."""
+    from gamepulse.plans.loads import load_envelopes
+    from gamepulse.sources.warehouse import Warehouse
+
+    return load_envelopes(Warehouse.fresh(spark, "landed-envelopes"), Landed(spark, folder).envelope_files)
+
+
 # ------------------------------------------------------- warehouse upkeep
 
 

@@ -8,6 +8,7 @@ stored, so a rerun or a restart after a failure adds nothing twice.
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from gamepulse.operators import audience as aud
 from gamepulse.operators import catalog as cat
 from gamepulse.operators import posts as po
 from gamepulse.operators import sentiment, star
-from gamepulse.plans.build import Build
+from gamepulse.operators.envelopes import loaded_per_document, staged_records
+from gamepulse.plans.build import Build, run_clock
 from gamepulse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -53,11 +55,21 @@ def quarantine_posts(wh: Warehouse, rows: DataFrame) -> DataFrame:
     return rejects
 
 
-def load_posts(wh: Warehouse, rows: DataFrame) -> DataFrame:
+def _stored_with_load_time(wh: Warehouse, table: str) -> DataFrame | None:
+    """The stored staging table, or None; rows that a stream wrote have no load time."""
+    if not wh.exists(table):
+        return None
+    stored = wh.read(table)
+    if "loaded_at" in stored.columns:
+        return stored
+    return stored.withColumn("loaded_at", F.lit(None).cast("timestamp_ntz"))
+
+
+def load_posts(wh: Warehouse, rows: DataFrame, run_ts: datetime | None = None) -> DataFrame:
     """Quarantine rejects, then upsert the clean posts into stg_reddit and write it."""
     quarantine_posts(wh, rows)
-    stored = wh.read("stg_reddit") if wh.exists("stg_reddit") else None
-    merged = po.upsert_posts(stored, po.clean_posts(rows))
+    stored = _stored_with_load_time(wh, "stg_reddit")
+    merged = po.upsert_posts(stored, po.clean_posts(rows).withColumn("loaded_at", run_clock(run_ts)))
     if stored is not None and "sentiment_score" in stored.columns:
         merged = merged.join(stored.select("post_id", "sentiment_score"), "post_id", "left")
     else:
@@ -65,10 +77,41 @@ def load_posts(wh: Warehouse, rows: DataFrame) -> DataFrame:
     return wh.write("stg_reddit", merged)
 
 
-def load_comments(wh: Warehouse, rows: DataFrame) -> DataFrame:
+def load_comments(wh: Warehouse, rows: DataFrame, run_ts: datetime | None = None) -> DataFrame:
     """Upsert cleaned comments into stg_reddit_comments and write it."""
-    stored = wh.read("stg_reddit_comments") if wh.exists("stg_reddit_comments") else None
-    return wh.write("stg_reddit_comments", po.upsert_comments(stored, po.clean_comments(rows)))
+    stored = _stored_with_load_time(wh, "stg_reddit_comments")
+    cleaned = po.clean_comments(rows).withColumn("loaded_at", run_clock(run_ts))
+    return wh.write("stg_reddit_comments", po.upsert_comments(stored, cleaned))
+
+
+def load_envelopes(wh: Warehouse, files: DataFrame) -> DataFrame:
+    """Write the records of landed envelope documents to the four staging tables of a new warehouse.
+
+    Also writes ``envelope_loads``, the number of records found in each
+    document. Returns the staged rows of all sources in one common form.
+    """
+    wh.write("envelope_loads", loaded_per_document(files))
+    catalog, snapshots, forum, comments = staged_records(files)
+    catalog = wh.write("stg_rawg", catalog)
+    snapshots = wh.append(
+        "stg_twitch", snapshots.withColumn("snapshot_date", F.to_date("snapshot_time")), partition_by="snapshot_date"
+    )
+    forum = wh.write("stg_reddit", forum)
+    comments = wh.write("stg_reddit_comments", comments)
+
+    def common(source: str, table: DataFrame, key: str, text: str, value: str) -> DataFrame:
+        time = F.col("snapshot_time") if source == "snapshots" else F.lit(None).cast("timestamp_ntz")
+        return table.select(
+            F.lit(source).alias("source"), F.col(key).cast("string").alias("record_key"), F.col(text).alias("text"),
+            F.col(value).cast("double").alias("value"), time.alias("snapshot_time"),
+        )
+
+    return (
+        common("catalog", catalog, "rawg_id", "name", "rating")
+        .unionByName(common("snapshots", snapshots, "twitch_game_id", "name", "viewer_count"))
+        .unionByName(common("posts", forum, "post_id", "title", "score"))
+        .unionByName(common("comments", comments, "comment_id", "text", "sentiment_score"))
+    )
 
 
 def load_post_scores(wh: Warehouse, posts: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -101,7 +144,7 @@ def load_star(wh: Warehouse, build: Build) -> dict[str, DataFrame]:
     )
     scores = wh.write("post_scores", build.post_scores)
     stored_posts = wh.read("fact_reddit_posts") if wh.exists("fact_reddit_posts") else None
-    post_facts = wh.write("fact_reddit_posts", star.upsert_fact_posts(stored_posts, build.posts, scores))
+    post_facts = wh.write("fact_reddit_posts", star.upsert_fact_posts(stored_posts, build.posts, scores, build.run_ts))
     metrics = wh.write("agg_game_metrics", star.game_metrics(dim, facts))
     summary = star.warehouse_summary(dim, facts, post_facts)
     return {

@@ -105,6 +105,13 @@ LEXICON_WORDS = _schema(
     ("kind", StringType()),
 )
 
+ENVELOPE_FILES = _schema(
+    ("file_name", StringType()),
+    ("landed_at", TimestampNTZType()),
+    ("source", StringType()),
+    ("body", StringType()),
+)
+
 LANDED = {
     "game_pages": GAME_PAGES,
     "lookup_lists": LOOKUP_LISTS,
@@ -113,6 +120,7 @@ LANDED = {
     "post_rows": POST_ROWS,
     "comment_rows": COMMENT_ROWS,
     "lexicon_words": LEXICON_WORDS,
+    "envelope_files": ENVELOPE_FILES,
 }
 
 # ------------------------------------------------------------- warehouse tables
@@ -174,6 +182,7 @@ STG_REDDIT = _schema(
     ("url", StringType()),
     ("data_source", StringType()),
     ("sentiment_score", SENTIMENT),
+    ("loaded_at", TimestampNTZType()),
     # Source positions (file_name, line_no) of the first and the last row merged.
     ("first_row", _POST_POS),
     ("last_row", _POST_POS),
@@ -186,6 +195,7 @@ STG_REDDIT_COMMENTS = _schema(
     ("sentiment_label", StringType()),
     ("sentiment_score", SENTIMENT),
     ("data_source", StringType()),
+    ("loaded_at", TimestampNTZType()),
     # Source positions (file_name, record_no) of the first and the last row merged.
     ("first_row", _COMMENT_POS),
     ("last_row", _COMMENT_POS),
@@ -235,12 +245,16 @@ FACT_TWITCH_SNAPSHOTS = _schema(
 
 FACT_REDDIT_POSTS = _schema(
     ("post_id", StringType()),
+    ("subreddit", StringType()),
     ("title", StringType()),
+    ("selftext", StringType()),
     ("score", IntegerType()),
     ("num_comments", IntegerType()),
     ("created_utc", TimestampNTZType()),
     ("sentiment_score", SENTIMENT),
     ("mentioned_games", ArrayType(StringType())),
+    ("data_source", StringType()),
+    ("created_at", TimestampNTZType()),
 )
 
 AGG_GAME_METRICS = _schema(

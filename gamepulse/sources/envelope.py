@@ -11,7 +11,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, StructField, StructType, TimestampNTZType
 
 SHARD_ROWS = 10000
 # Timestamps are written and read with microseconds.
@@ -22,36 +22,46 @@ def write_envelope(
     records: DataFrame,
     path: str,
     key: list[str],
-    data_type: str,
-    extracted_at: Column,
+    data_type: str | None = None,
+    extracted_at: Column | None = None,
     shard_rows: int = SHARD_ROWS,
-) -> int:
-    """Write ``records`` as envelope documents under ``path``; returns the number of envelopes."""
-    total = records.count()
-    shards = max(1, math.ceil(total / shard_rows))
+    field: str = "data",
+    header: list[str] | None = None,
+) -> tuple[int, int]:
+    """Write ``records`` as envelope documents under ``path``; returns the numbers of records and documents.
+
+    ``field`` names the record array (``games`` or ``data``). Columns in
+    ``header`` have one value per document and also stand beside the array.
+    """
+    shards = max(1, math.ceil(records.count() / shard_rows))
     shard = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(shards))
-    envelopes = records.withColumn("_shard", shard).groupBy("_shard").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.collect_list(F.struct(*[F.col(c) for c in records.columns])).alias("records"),
-    )
-    envelopes.select(
-        extracted_at.alias("extracted_at"), F.lit(data_type).alias("data_type"), "count", "records"
-    ).write.mode("errorifexists").options(**JSON_OPTIONS).json(path)
-    return shards if total else 0
-
-
-def envelope_schema(record_schema: StructType) -> StructType:
-    return StructType(
-        [
-            StructField("extracted_at", TimestampNTZType()),
-            StructField("data_type", StringType()),
-            StructField("count", LongType()),
-            StructField("records", ArrayType(record_schema)),
-        ]
-    )
+    header = header or []
+    envelopes = records.select(F.struct(*records.columns).alias("_record"), shard.alias("_shard"), *header).groupBy(
+        "_shard", *header
+    ).agg(F.count(F.lit(1)).alias("count"), F.collect_list("_record").alias(field))
+    about = [F.lit(data_type).alias("data_type")] if data_type else []
+    time = F.lit(None).cast("timestamp_ntz") if extracted_at is None else extracted_at
+    envelopes.select(time.alias("extracted_at"), *about, *header, "count", field).write.mode(
+        "errorifexists"
+    ).options(**JSON_OPTIONS).json(path)
+    documents = records.sparkSession.read.schema("count bigint").json(path)
+    found = documents.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("d")).first()
+    return found["n"], found["d"]
 
 
 def read_envelope(spark: SparkSession, path: str, record_schema: StructType) -> DataFrame:
-    """The records of every envelope under ``path``; an empty record array loads nothing."""
-    docs = spark.read.schema(envelope_schema(record_schema)).options(**JSON_OPTIONS).json(path)
-    return docs.select("extracted_at", F.explode("records").alias("r")).select("extracted_at", "r.*")
+    """The records of every envelope under ``path``, from ``games`` or ``data``.
+
+    Records lacking a snapshot_time take that of their document. An empty or
+    absent record array loads nothing.
+    """
+    timed = "snapshot_time" in record_schema.fieldNames()
+    fields = [StructField("extracted_at", TimestampNTZType())]
+    fields += [StructField("snapshot_time", TimestampNTZType())] * timed
+    fields += [StructField(name, ArrayType(record_schema)) for name in ("games", "data")]
+    docs = spark.read.schema(StructType(fields)).options(**JSON_OPTIONS).json(path)
+    rows = docs.withColumn("r", F.explode(F.coalesce("games", "data")))
+    columns = [F.col("r")[c].alias(c) for c in record_schema.fieldNames() if c != "snapshot_time"]
+    if timed:
+        columns.append(F.coalesce("r.snapshot_time", "snapshot_time").alias("snapshot_time"))
+    return rows.select("extracted_at", *columns)

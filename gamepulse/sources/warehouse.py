@@ -14,6 +14,7 @@ that setting is read from the session, never invented here.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -62,6 +63,23 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in its file system."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where))
+
+
+def publish(spark: SparkSession, path: str, save: Callable[[str], None]) -> None:
+    """Have ``save`` write a new folder and give it the name ``path`` once complete; an existing ``path`` stays."""
+    if path_exists(spark, path):
+        return
+    draft = f"{path}-{uuid.uuid4().hex[:12]}"
+    save(draft)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    source = hadoop.Path(draft)
+    source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, hadoop.Path(path))
+
+
 class Warehouse:
     """Versioned and appended Parquet tables under ``root``."""
 

@@ -175,4 +175,4 @@ def test_clear_staging_keeps_schema(spark, small_dir):
 def test_weekly_run_report(spark, small_dir):
     row = jobs.weekly_refresh_job(spark, small_dir).first()
     assert row["catalog_games"] > 0 and row["total_games"] == row["catalog_games"]
-    assert 0 <= row["match_pct"] <= 100
+    assert 0 <= row["match_rate"] <= 100 and row["comments"] > 0 and row["gate_passed"]

@@ -31,7 +31,7 @@ def test_quantiles_within_rank_error(spark, odd_dir):
         assert got[gid]["p50"] <= got[gid]["p90"] <= got[gid]["p99"]
 
 
-def test_distinct_streamers_within_error(spark, small_dir):
+def test_distinct_streamers(spark, small_dir):
     streams = Landed(spark, small_dir).stream_pages
     got = {r["game_id"]: r for r in unique_streamers(streams).collect()}
     exact = {
@@ -40,18 +40,17 @@ def test_distinct_streamers_within_error(spark, small_dir):
     }
     for gid, (rows, d) in exact.items():
         assert got[gid]["rows"] == rows
-        if d <= 100:
-            assert got[gid]["streamers"] == d
-        else:
-            assert abs(got[gid]["streamers"] - d) <= 0.15 * d
+        assert got[gid]["streamers"] == d
 
 
 def test_classifier_beats_majority_and_is_stable(spark, odd_dir):
     rows = clean_comments(Landed(spark, odd_dir).comment_rows)
     _, report = classifier.train(rows)
-    metrics = {r["metric"]: r["value"] for r in report.collect()}
-    assert metrics["held_out_rows"] > 0
-    assert metrics["accuracy"] > metrics["majority_accuracy"]
+    report = {r["label"]: r for r in report.collect()}
+    overall = report.pop("overall")
+    assert set(report) == set(classifier.LABELS)
+    assert overall["support"] == sum(r["support"] for r in report.values()) > 0
+    assert overall["recall"] > max(r["support"] for r in report.values()) / overall["support"]
     first = jobs.predict_post_sentiment_job(spark, odd_dir).collect()
     again = {r["post_id"]: r["label"] for r in jobs.predict_post_sentiment_job(spark, odd_dir).collect()}
     assert {r["label"] for r in first} <= set(classifier.LABELS)

@@ -49,13 +49,13 @@ def test_envelope_round_trip(spark, tmp_path):
         F.lit("2024-01-01 00:00:00.123456").cast("timestamp_ntz").alias("t"),
     )
     n = write_envelope(df, str(tmp_path / "env"), ["k"], "demo", F.lit("2024-01-02").cast("timestamp_ntz"), shard_rows=10)
-    assert n == 3
+    assert n == (25, 3)
     back = read_envelope(spark, str(tmp_path / "env"), df.schema).drop("extracted_at")
     assert sorted(back.collect()) == sorted(df.collect())
 
 
 def test_envelope_job_round_trips(spark, small_dir):
-    assert all(r["round_trip_ok"] for r in jobs.write_envelope_job(spark, small_dir).collect())
+    assert all(r["roundtrip_equal"] for r in jobs.write_envelope_job(spark, small_dir).collect())
 
 
 def test_catalog_pages_round_trip(spark, small_dir, tmp_path):
