@@ -714,3 +714,52 @@ SELECT n.gid AS rawg_genre_id, min(n.genre_name) AS genre_name, CAST(count(*) AS
   CAST(sum(m.avg_twitch_viewers) AS DECIMAL(22,2)) AS total_avg_viewers
 FROM named n JOIN met m ON m.rawg_id = n.rawg_id GROUP BY n.gid
 """
+
+STREAMER_PAIRS = f"""
+WITH shown AS (
+  SELECT DISTINCT game_id, user_login FROM stream_pages
+  WHERE game_id IN (SELECT id FROM category_pages WHERE {_GAME_CATEGORY})),
+sizes AS (SELECT game_id, count(*) AS n FROM shown GROUP BY ALL)
+SELECT a.game_id AS game_a, b.game_id AS game_b, any_value(x.n) AS streamers_a, any_value(y.n) AS streamers_b,
+  count(*) AS shared, count(*) / (any_value(x.n) + any_value(y.n) - count(*)) AS jaccard
+FROM shown a JOIN shown b ON a.user_login = b.user_login AND a.game_id < b.game_id
+JOIN sizes x ON x.game_id = a.game_id JOIN sizes y ON y.game_id = b.game_id
+GROUP BY a.game_id, b.game_id"""
+
+WORD_LABELS = rf"""
+WITH examples AS (
+  SELECT row_number() OVER () AS example, coalesce(nullif(comment, ''), nullif("text", '')) AS body,
+    lower({_trim('sentiment')}) AS label
+  FROM comment_rows),
+words AS (
+  SELECT DISTINCT example, label, regexp_replace(piece, '^[^\p{{L}}\p{{N}}]+|[^\p{{L}}\p{{N}}]+$', '', 'g') AS word
+  FROM (SELECT example, label, unnest(regexp_split_to_array(lower(body), {_q(_WS + '+')})) AS piece
+        FROM examples WHERE label IN ('positive', 'negative', 'neutral'))),
+counts AS (
+  SELECT word, count(*) AS comments, count_if(label = 'positive') AS positive,
+    count_if(label = 'negative') AS negative, count_if(label = 'neutral') AS neutral
+  FROM words WHERE word <> '' GROUP BY word)
+SELECT c.*, (positive - negative) / comments AS mean_label, valence,
+  CASE WHEN valence IS NOT NULL THEN valence * (positive - negative) < 0 END AS opposed
+FROM counts c LEFT JOIN lexicon_words l ON l.token = c.word AND l.kind = 'valence'"""
+
+ENVELOPE_RECORDS = """
+WITH records AS (
+  SELECT source, body, landed_at, file_name, generate_subscripts(items, 1) AS place, unnest(items) AS r
+  FROM (SELECT *, coalesce(json_extract(body, '$.games[*]'), []) || coalesce(json_extract(body, '$.data[*]'), []) AS items
+        FROM envelope_files)),
+keyed AS (
+  SELECT *, coalesce(r->>'rawg_id', r->>'twitch_game_id', r->>'post_id', r->>'comment_id') AS record_key,
+    CASE source WHEN 'comments' THEN r->>'text' WHEN 'posts' THEN r->>'title' ELSE r->>'name' END AS "text",
+    CASE source WHEN 'catalog' THEN CAST(r->>'rating' AS DOUBLE) WHEN 'comments' THEN CAST(r->>'sentiment_score' AS DOUBLE)
+      WHEN 'posts' THEN coalesce(CAST(r->>'score' AS DOUBLE), 0) ELSE coalesce(CAST(r->>'viewer_count' AS DOUBLE), 0) END AS value
+  FROM records),
+ranked AS (
+  SELECT *, row_number() OVER w AS nth, row_number() OVER (PARTITION BY source, record_key ORDER BY landed_at DESC, file_name DESC, place DESC) AS back,
+    first_value("text") OVER w AS first_text
+  FROM keyed WINDOW w AS (PARTITION BY source, record_key ORDER BY landed_at, file_name, place))
+SELECT source, record_key, CASE WHEN source IN ('posts', 'comments') THEN first_text ELSE "text" END AS "text", value,
+  CASE WHEN source = 'snapshots' THEN coalesce(
+    CAST(rtrim(r->>'snapshot_time', 'Z') AS TIMESTAMP), CAST(rtrim(body->>'snapshot_time', 'Z') AS TIMESTAMP), landed_at)
+  END AS snapshot_time
+FROM ranked WHERE source = 'snapshots' OR (back = 1 AND record_key IS NOT NULL)"""

@@ -36,6 +36,9 @@ PAIRS = [
     (jobs.keyword_mentions_job, S.POST_KEYWORDS, True),
     (jobs.mentioned_games_job, S.POST_GAME_LISTS, True),
     (jobs.mention_metrics_job, S.GAME_MENTION_METRICS, True),
+    (jobs.streamer_overlap_job, S.STREAMER_PAIRS, True),
+    (jobs.lexicon_audit_job, S.WORD_LABELS, True),
+    (jobs.load_envelopes_job, S.ENVELOPE_RECORDS, True),
     (jobs.quality_profile_job, S.QUALITY_PROFILE, True),
     (jobs.check_constraints_job, S.CONSTRAINT_VIOLATIONS, True),
     (jobs.table_counts_job, S.TABLE_COUNTS, False),
