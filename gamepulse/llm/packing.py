@@ -15,7 +15,7 @@ import unicodedata
 import zlib
 from array import array
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,19 @@ INNER_STEP = 64
 # Tokens packed together; a worker holds one such block at a time (a longer document comes whole).
 BLOCK_TOKENS = 1_500_000
 # Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
+
+
+class Remembered(dict):
+    """What ``make`` gives for each key, worked out when the key is first looked up."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        super().__init__({"": b""})
+        self.make = make
+
+    def __missing__(self, key: str) -> bytes:
+        made = self[key] = self.make(key)
+        return made
 
 
 class WordEncoder:
@@ -56,22 +68,19 @@ class WordEncoder:
         self.letters = {byte: letter for letter, byte in byte_letters().items()}
         mark_id = lambda mark: np.array([self.tokenizer.token_to_id(mark + "</w>")], dtype="<u4").tobytes()
         self.marks = {"": b"", ",": mark_id(","), ".": mark_id(".")}
-        self.known: dict[str, bytes] = {"": b""}
+        self.known = Remembered(self._word)
         self.sentence_ends = np.array(
             [i for t in ".!?" for i in [self.tokenizer.token_to_id(t + "</w>")] if i is not None], dtype=np.uint32
         )
 
     def encode(self, values: list[str], end_id: int) -> list[np.ndarray]:
         """The ids of every text, each followed by ``end_id``."""
-        split = [v.replace("\n", " ").split(" ") for v in values]
-        new = set().union(*split) - self.known.keys()
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known = {"": b""}
-            new = set().union(*split) - {""}
-        for word in new:
-            self.known[word] = self._word(word)
-        end = np.array([end_id], dtype="<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)) + end, dtype="<u4") for words in split]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = Remembered(self._word)
+        known, end = self.known.__getitem__, np.array([end_id], dtype="<u4").tobytes()
+        return [
+            np.frombuffer(b"".join(map(known, v.replace("\n", " ").split(" "))) + end, dtype="<u4") for v in values
+        ]
 
     def _word(self, word: str) -> bytes:
         """The ids of one word. Letters, and a mark after them, go straight to the merge model in its own alphabet."""
