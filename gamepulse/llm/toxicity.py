@@ -36,6 +36,8 @@ LANDMARK_LETTERS = 12
 # Share of a landmark's letters that a word must have to be compared with it.
 SHARED_LETTERS = 0.75
 REMEMBERED_WORDS = 300_000
+# Pairs of words compared together; their letter tables then stay in a processor's cache.
+PAIRS_TOGETHER = 1000
 # Texts described together.
 TOGETHER = 500
 EDGES = ".,;:!?()[]{}\"'|*#<>-_"
@@ -67,12 +69,16 @@ def _decay(size: int) -> np.ndarray:
 
 def subsequence_kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The weight of all letter triples that ``a[i]`` and ``b[i]`` share in order, for each i."""
-    match = ((a[:, :, None] == b[:, None, :]) & (a[:, :, None] != 0)).astype(np.float32)
     before_a, before_b = _decay(a.shape[1]), _decay(b.shape[1]).T.copy()
-    ending = match
-    for _ in range(2):
-        ending = match * np.matmul(before_a, ending @ before_b)
-    return ending.sum(axis=(1, 2))
+    out = np.zeros(len(a), np.float32)
+    for at in range(0, len(a), PAIRS_TOGETHER):
+        x, y = a[at: at + PAIRS_TOGETHER, :, None], b[at: at + PAIRS_TOGETHER, None, :]
+        match = ((x == y) & (x != 0)).astype(np.float32)
+        ending = match
+        for _ in range(2):
+            ending = match * np.matmul(before_a, ending @ before_b)
+        out[at: at + PAIRS_TOGETHER] = ending.sum(axis=(1, 2))
+    return out
 
 
 def _letter_sets(letters: np.ndarray) -> np.ndarray:
