@@ -30,7 +30,7 @@ WORDS = regex.compile(
 # Two white-space characters in a row.
 SPACE_RUN = re.compile(r"\s\s")
 # Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 # Likewise for pairs of tokens.
 REMEMBERED_PAIRS = 500_000
 
@@ -42,6 +42,16 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def _words(chunk: str) -> list[str]:
+    """The words of ``chunk``. Letters after at most one space, with or without a mark at the end, need no pattern."""
+    letters = chunk[1:] if chunk[:1] == " " else chunk
+    if letters.isalpha():
+        return [chunk]
+    if letters[-1:] in (",", ".") and letters[:-1].isalpha():
+        return [chunk[:-1], chunk[-1]]
+    return WORDS.findall(chunk)
+
+
 class TrieEncoder:
     """Encoder and decoder for a byte-level BPE vocabulary file."""
 
@@ -149,7 +159,7 @@ class TrieEncoder:
             self.known = {}
             new = set().union(*split)
         known = self.known
-        words = {c: [c] if c in self.special else WORDS.findall(c) for c in new}
+        words = {c: [c] if c in self.special else _words(c) for c in new}
         fresh = {w for found in words.values() for w in found} - known.keys()
         plain = sorted(w.encode() for w in fresh if w not in self.special)
         for word, made in zip(plain, self.walk(plain)):
