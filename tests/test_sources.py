@@ -90,3 +90,20 @@ def test_audience_pages_round_trip(spark, small_dir, tmp_path):
         order = Window.partitionBy(*heads[kind]).orderBy("position", *rest)
         expected = table.withColumn("position", (F.row_number().over(order) - 1).cast("int"))
         assert sorted(back.collect()) == sorted(expected.select(*table.columns).collect())
+
+
+def test_audience_pages_read_times_as_services_send_them(spark, tmp_path):
+    from gamepulse.sources.api_pages import read_audience_pages
+
+    # Made-up page for the test.
+    streams = ", ".join(
+        '{"id": "%d", "started_at": "%s"}' % (i, t)
+        for i, t in enumerate(["2025-01-01T09:00:00Z", "2025-01-01T09:00:00.5Z", "2025-01-01T09:00:00", "2025-01-01T09:00:00.250000"])
+    )
+    path = tmp_path / "page.json"
+    path.write_text('{"snapshot_id": 1, "fetched_at": "2025-01-01T10:00:00Z", "game_id": "7", "page": 1, "data": [%s]}' % streams)
+    rows = read_audience_pages(spark, str(path), "stream").orderBy("position").collect()
+    assert [r.started_at.isoformat() for r in rows] == [
+        "2025-01-01T09:00:00", "2025-01-01T09:00:00.500000", "2025-01-01T09:00:00", "2025-01-01T09:00:00.250000"
+    ]
+    assert rows[0].fetched_at.hour == 10
