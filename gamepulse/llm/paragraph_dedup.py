@@ -19,7 +19,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -32,6 +32,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.99
 MIN_WORDS = 16
+# Paragraphs of a bucket up to which comparing each with the first and the previous one compares all.
+SMALL_BUCKET = 3
 PARAGRAPH = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
 
 
@@ -102,13 +104,12 @@ def paragraph_table(docs: DataFrame, bands: int) -> DataFrame:
     )
 
 
-def similar_pairs(table: DataFrame, bands: int, similarity: float) -> DataFrame:
-    """(a, b): verified links between different paragraphs of ``table`` that collide in a band.
+def bucket_neighbours(table: DataFrame, bands: int) -> DataFrame:
+    """(h, before, first, size): the different paragraphs of every band's bucket with two or more of them.
 
-    Inside a band's bucket a paragraph is compared with the first one and with
-    the one before it, in the order of the other bands, where similar
-    paragraphs stand together. Links therefore grow with the paragraphs, not
-    with the square of a bucket.
+    ``before`` and ``first`` are paragraphs of the same bucket, in the order of
+    the other bands, where similar paragraphs tend to stand together. In a
+    bucket of up to ``SMALL_BUCKET`` paragraphs these are all its pairs.
     """
     turned = F.array(*[
         F.struct(F.lit(i).alias("band"), *[F.col("bands")[(i + j) % bands].alias(f"k{j}") for j in range(bands)])
@@ -119,20 +120,27 @@ def similar_pairs(table: DataFrame, bands: int, similarity: float) -> DataFrame:
     crowded = keyed.groupBy("band", "k0").agg(F.min("h").alias("x"), F.max("h").alias("y")).where("x < y")
     crowded = stored(crowded.select("band", "k0"), "crowded-buckets")
     met = keyed.join(checked_broadcast(crowded), ["band", "k0"]).distinct()
-    order = Window.partitionBy("band", "k0").orderBy(*[f"k{j}" for j in range(1, bands)], "h")
-    near = met.select("h", F.lag("h").over(order).alias("before"), F.first("h").over(order).alias("first"))
-    near = near.select("h", F.explode(F.array("before", "first")).alias("other"))
-    pairs = stored(
-        near.where("other != h").select(F.least("h", "other").alias("a"), F.greatest("h", "other").alias("b")).distinct(),
-        "paragraph-pairs",
+    bucket = Window.partitionBy("band", "k0")
+    order = bucket.orderBy(*[f"k{j}" for j in range(1, bands)], "h")
+    return met.select(
+        "h", F.lag("h").over(order).alias("before"), F.first("h").over(order).alias("first"),
+        F.count(F.lit(1)).over(bucket).alias("size"),
     )
+
+
+def _shingles(words: Column) -> Column:
+    """The different word shingles of a paragraph."""
+    parts = F.split(words, " ")
+    starts = F.sequence(F.lit(1), F.size(parts) - (SHINGLE_WORDS - 1))
+    return F.array_distinct(F.transform(starts, lambda i: F.concat_ws(" ", F.slice(parts, i, SHINGLE_WORDS))))
+
+
+def verified(pairs: DataFrame, table: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` (a, b) of paragraphs of ``table`` whose shingles have a Jaccard similarity of ``similarity``."""
     used = pairs.select(F.col("a").alias("h")).union(pairs.select("b")).distinct()
-    shingles = F.array_distinct(F.expr(
-        f"transform(sequence(1, size(w) - {SHINGLE_WORDS - 1}), i -> concat_ws(' ', slice(w, i, {SHINGLE_WORDS})))"
-    ))
     sets = stored(
         table.join(checked_broadcast(used), "h").groupBy("h").agg(F.min("words").alias("words"))
-        .withColumn("w", F.split("words", " ")).select("h", shingles.alias("set")),
+        .select("h", _shingles(F.col("words")).alias("set")),
         "paragraph-shingles",
     )
     both = pairs.join(sets.select(F.col("h").alias("a"), F.col("set").alias("s")), "a").join(
@@ -142,6 +150,65 @@ def similar_pairs(table: DataFrame, bands: int, similarity: float) -> DataFrame:
     return both.where(common >= similarity * (F.size("s") + F.size("t") - common)).select("a", "b")
 
 
+def pairs_by_rare_shingles(members: DataFrame, similarity: float) -> DataFrame:
+    """(a, b): all pairs of ``members`` (h, label, words) that can be similar and have different labels.
+
+    Two sets with a Jaccard similarity of at least ``similarity`` share one of
+    their rarest shingles: of n shingles, the first n - ceil(similarity * n) + 1
+    in any order common to all sets. So no similar pair is lost, and a phrase
+    that many paragraphs have makes no pairs.
+    """
+    hashed = F.transform(_shingles(F.col("words")), lambda x: F.xxhash64(x))
+    parts = stored(members.select("h", "label", F.explode(hashed).alias("shingle")), "crowded-shingles")
+    shared = parts.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("n"), (F.min("label") < F.max("label")).alias("mixed")
+    ).where("n > 1")
+    ranked = parts.join(shared, "shingle", "left").groupBy("h", "label").agg(
+        F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle", "mixed"))).alias("set")
+    )
+    size = F.size("set")
+    rarest = F.slice("set", F.lit(1), size - F.ceil(size * similarity - 1e-9).cast("int") + 1)
+    keys = stored(
+        ranked.select("h", "label", size.alias("size"), F.explode(rarest).alias("k")).where("k.mixed")
+        .select("h", "label", "size", "k.shingle"),
+        "rare-shingles",
+    )
+    one, other = (keys.select("shingle", *[F.col(c).alias(c + end) for c in ("h", "label", "size")]) for end in "ab")
+    near = F.least("sizea", "sizeb") >= similarity * F.greatest("sizea", "sizeb") - 1e-9
+    met = one.join(other, "shingle").where((F.col("labela") < F.col("labelb")) & near)
+    return met.select(F.least("ha", "hb").alias("a"), F.greatest("ha", "hb").alias("b")).distinct()
+
+
+def similar_groups(table: DataFrame, bands: int, similarity: float) -> DataFrame:
+    """(s, label): the paragraphs of ``table`` that are linked to others by similarity, with their group's label.
+
+    Every similar pair that collides in a band ends in one group. Neighbours in
+    the buckets are compared first, which joins large groups by few links. What
+    is left in buckets too large for that is compared by rare shingles, but
+    only between different groups.
+    """
+    near = stored(bucket_neighbours(table, bands), "bucket-neighbours")
+    pairs = near.select("h", F.explode(F.array("before", "first")).alias("other")).where("other != h")
+    pairs = pairs.select(F.least("h", "other").alias("a"), F.greatest("h", "other").alias("b")).distinct()
+    links = stored(verified(stored(pairs, "paragraph-pairs"), table, similarity), "paragraph-links")
+    groups = _grouped(links)
+    crowded = stored(near.where(F.col("size") > SMALL_BUCKET).select("h").distinct(), "crowded-paragraphs")
+    if crowded.isEmpty():
+        return groups
+    members = table.join(checked_broadcast(crowded), "h").groupBy("h").agg(F.min("words").alias("words")).join(
+        checked_broadcast(groups.withColumnRenamed("s", "h")), "h", "left"
+    ).withColumn("label", F.coalesce("label", "h"))
+    pairs = stored(pairs_by_rare_shingles(members, similarity), "crowded-pairs")
+    more = stored(verified(pairs, table, similarity), "crowded-links")
+    return groups if more.isEmpty() else _grouped(links.union(more))
+
+
+def _grouped(links: DataFrame) -> DataFrame:
+    """(s, label): every paragraph of ``links`` with the smallest one it is linked to."""
+    nodes = links.select(F.col("a").alias("s")).union(links.select("b")).distinct()
+    return stored(connected_components(nodes.withColumn("label", F.col("s")), links), "paragraph-groups")
+
+
 def repeated_paragraphs(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """(doc_id, tag, gone): per document its paragraphs that repeat an earlier one, with that one's document.
 
@@ -149,9 +216,7 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = SIMILARITY, recall:
     """
     bands = band_count(similarity, recall)
     table = stored(paragraph_table(docs, bands), "paragraphs")
-    links = stored(similar_pairs(table, bands, similarity), "paragraph-links")
-    nodes = links.select(F.col("a").alias("s")).union(links.select("b")).distinct()
-    groups = stored(connected_components(nodes.withColumn("label", F.col("s")), links), "paragraph-groups")
+    groups = similar_groups(table, bands, similarity)
     named = table.select("doc_id", "tag", "place", "h").join(
         checked_broadcast(groups.withColumnRenamed("s", "h")), "h", "left"
     ).select("doc_id", "tag", "place", F.coalesce("label", "h").alias("label"))

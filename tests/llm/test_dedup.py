@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -88,6 +89,25 @@ def test_repeated_passages_go_but_for_the_first(corpus):
     assert kept[64] is None and kept[63] == ""
 
 
+def test_similar_paragraphs_of_a_crowded_bucket_are_all_linked(spark):
+    # Made-up sentences: all hold one phrase, and each has one similar partner with another last word.
+    rng = random.Random(3)
+    phrase = "at the end of the day"
+    rows = []
+    for i in range(300):
+        own = [f"w{rng.randrange(10**6)}" for _ in range(12)]
+        rows += [" ".join([*own, phrase, last]) for last in (f"x{i}", f"y{i}")]
+    sets = [{tuple(w[k: k + 5]) for k in range(len(w) - 4)} for w in map(str.split, rows)]
+    assert all(len(a & b) >= 0.8 * len(a | b) for a, b in zip(sets[::2], sets[1::2]))
+    # All in one bucket of the first band; the other bands do not bring partners together.
+    table = spark.createDataFrame(
+        [(i, [0, rng.getrandbits(60), rng.getrandbits(60)], t) for i, t in enumerate(rows)],
+        "h long, bands array<long>, words string",
+    )
+    got = {r.s: r.label for r in paragraph_dedup.similar_groups(table, 3, 0.8).collect()}
+    assert got == {i: i - i % 2 for i in range(600)}
+
+
 def test_empty_tables(empty):
     assert exact_dedup.exact_duplicates(empty).count() == 0
     assert simhash_dedup.simhash_groups(empty).count() == 0
