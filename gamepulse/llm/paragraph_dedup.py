@@ -1,8 +1,9 @@
 """Removal of passages that repeat across documents, by MinHash banding of their paragraphs.
 
 Running text seldom marks where a copied passage begins, so the paragraphs
-compared here are its smallest closed parts: sentences and lines. Each
-paragraph of five words or more gets MinHash bands tuned for high recall.
+compared here are its smallest closed parts: sentences and lines, of which
+neighbouring ones under five words are joined. Each paragraph of five words or
+more gets MinHash bands tuned for high recall.
 Paragraphs that collide in a band are verified by the exact Jaccard similarity
 of their word shingles, similar ones are joined to components, and of each
 component the first paragraph stays. Only runs of repeated paragraphs that
@@ -42,9 +43,48 @@ def band_count(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
     return 1 if similarity >= 1 else math.ceil(math.log(1 - recall) / math.log(1 - similarity))
 
 
+def _joined(run: list[str]) -> list[str]:
+    """Neighbouring short parts as paragraphs of at least ``SHINGLE_WORDS`` words, if they have that many in all.
+
+    A paragraph begins where the hash of the next words is smaller than at any
+    part less than ``SHINGLE_WORDS`` words away. Borders so depend on nearby
+    words only, and copies of a passage are split alike whatever surrounds them.
+    """
+    words, starts = [], []
+    for part in run:
+        starts.append(len(words))
+        words += part.lower().split()
+    last = len(words) - SHINGLE_WORDS
+    if last < SHINGLE_WORDS:
+        return ["".join(run)]
+    marks = [xxh3_64_intdigest(" ".join(words[at: at + SHINGLE_WORDS])) for at in starts]
+    out, begin = [], 0
+    for i, at in enumerate(starts):
+        if SHINGLE_WORDS <= at <= last:
+            low, high = i, i + 1
+            while at - starts[low - 1] < SHINGLE_WORDS:  # ends at the first part, which is far enough away
+                low -= 1
+            while high < len(starts) and starts[high] - at < SHINGLE_WORDS:
+                high += 1
+            if all(marks[i] < marks[j] for j in range(low, high) if j != i):
+                out.append("".join(run[begin:i]))
+                begin = i
+    return [*out, "".join(run[begin:])]
+
+
 def paragraphs(text: str) -> list[str]:
-    """The parts of ``text``; joined they give it back."""
-    return PARAGRAPH.findall(text)
+    """The sentences and lines of ``text``, neighbouring short ones joined; together they give it back."""
+    out: list[str] = []
+    short: list[str] = []
+    for part in PARAGRAPH.findall(text):
+        if len(part.split(None, SHINGLE_WORDS - 1)) < SHINGLE_WORDS:
+            short.append(part)
+            continue
+        if short:
+            out += _joined(short) if len(short) > 1 else short
+            short = []
+        out.append(part)
+    return out + (_joined(short) if short else [])
 
 
 def _signatures(hashes: np.ndarray, sizes: np.ndarray, bands: int) -> np.ndarray:

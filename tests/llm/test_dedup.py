@@ -89,6 +89,24 @@ def test_repeated_passages_go_but_for_the_first(corpus):
     assert kept[64] is None and kept[63] == ""
 
 
+def test_repeated_passages_of_short_lines_go(spark):
+    # Made-up verse: lines of one to four words, without any longer sentence.
+    rng = random.Random(5)
+
+    def verse(n):
+        return "".join(" ".join(f"v{rng.randrange(10**6)}" for _ in range(rng.randint(1, 4))) + "\n" for _ in range(n))
+
+    passage = verse(60)
+    values = [verse(9) + passage + verse(7), verse(4) + passage + verse(12), passage, verse(60)]
+    for text in (*values, "a\n", "\n\n a\n b", "", "la\n" * 50):
+        assert "".join(paragraph_dedup.paragraphs(text)) == text
+    assert all(len(p.split()) >= 5 for v in values for p in paragraph_dedup.paragraphs(v))
+    docs = spark.createDataFrame(list(enumerate(values)), "doc_id long, text string")
+    found = {r.doc_id: r for r in paragraph_dedup.removed_passages(docs).collect()}
+    assert set(found) == {1, 2} and all(r.kept_doc_id == 0 for r in found.values())
+    assert all(r.passage in passage and r.n_words > 0.7 * len(passage.split()) for r in found.values())
+
+
 def test_similar_paragraphs_of_a_crowded_bucket_are_all_linked(spark):
     # Made-up sentences: all hold one phrase, and each has one similar partner with another last word.
     rng = random.Random(3)
