@@ -190,31 +190,45 @@ def verified(pairs: DataFrame, table: DataFrame, similarity: float) -> DataFrame
     return both.where(common >= similarity * (F.size("s") + F.size("t") - common)).select("a", "b")
 
 
-def pairs_by_rare_shingles(members: DataFrame, similarity: float) -> DataFrame:
-    """(a, b): all pairs of ``members`` (h, label, words) that can be similar and have different labels.
+def rare_shingles(members: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """(h, size, common, shingle) and (shingle, typical): the rarest shingles of ``members`` (h, words) that others share.
 
     Two sets with a Jaccard similarity of at least ``similarity`` share one of
     their rarest shingles: of n shingles, the first n - ceil(similarity * n) + 1
     in any order common to all sets. So no similar pair is lost, and a phrase
-    that many paragraphs have makes no pairs.
+    that many paragraphs have makes no pairs. ``common`` counts the shingles of
+    a paragraph that any other has. ``typical`` is the paragraph with
+    the shingle that has the fewest rare ones: where many vary one sentence,
+    the sentence itself.
     """
     hashed = F.transform(_shingles(F.col("words")), lambda x: F.xxhash64(x))
-    parts = stored(members.select("h", "label", F.explode(hashed).alias("shingle")), "crowded-shingles")
-    shared = parts.groupBy("shingle").agg(
-        F.count(F.lit(1)).alias("n"), (F.min("label") < F.max("label")).alias("mixed")
-    ).where("n > 1")
-    ranked = parts.join(shared, "shingle", "left").groupBy("h", "label").agg(
-        F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle", "mixed"))).alias("set")
+    parts = stored(members.select("h", F.explode(hashed).alias("shingle")), "crowded-shingles")
+    shared = parts.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    ranked = stored(
+        parts.join(shared, "shingle", "left").groupBy("h").agg(
+            F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle"))).alias("set")
+        ),
+        "ranked-shingles",
     )
     size = F.size("set")
     rarest = F.slice("set", F.lit(1), size - F.ceil(size * similarity - 1e-9).cast("int") + 1)
-    keys = stored(
-        ranked.select("h", "label", size.alias("size"), F.explode(rarest).alias("k")).where("k.mixed")
-        .select("h", "label", "size", "k.shingle"),
-        "rare-shingles",
-    )
-    one, other = (keys.select("shingle", *[F.col(c).alias(c + end) for c in ("h", "label", "size")]) for end in "ab")
-    near = F.least("sizea", "sizeb") >= similarity * F.greatest("sizea", "sizeb") - 1e-9
+    common = F.size(F.filter("set", lambda x: x["n"] > 1))
+    keys = ranked.select("h", size.alias("size"), common.alias("common"), F.explode(rarest).alias("k")).where("k.n > 1")
+    rank = F.struct(F.col("set")[0]["n"].alias("n"), "h")
+    typical = ranked.select(rank.alias("rank"), F.explode("set").alias("k")).where("k.n > 1")
+    typical = typical.groupBy("k.shingle").agg(F.max("rank")["h"].alias("typical"))
+    return stored(keys.select("h", "size", "common", "k.shingle"), "rare-shingles"), stored(typical, "typical-paragraphs")
+
+
+def pairs_between_groups(keys: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """(a, b): all pairs that share a shingle of ``keys`` and can be similar, but are in different ``groups``."""
+    named = keys.join(checked_broadcast(groups.withColumnRenamed("s", "h")), "h", "left")
+    named = named.withColumn("label", F.coalesce("label", "h"))
+    mixed = named.groupBy("shingle").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
+    named = stored(named.join(mixed.select("shingle"), "shingle"), "shingles-between-groups")
+    one, other = (named.select("shingle", *[F.col(c).alias(c + end) for c in ("h", "label", "common", "size")]) for end in "ab")
+    # Two paragraphs share at most the shingles that others have.
+    near = F.least("commona", "commonb") * (1 + similarity) >= similarity * (F.col("sizea") + F.col("sizeb")) - 1e-9
     met = one.join(other, "shingle").where((F.col("labela") < F.col("labelb")) & near)
     return met.select(F.least("ha", "hb").alias("a"), F.greatest("ha", "hb").alias("b")).distinct()
 
@@ -223,26 +237,33 @@ def similar_groups(table: DataFrame, bands: int, similarity: float) -> DataFrame
     """(s, label): the paragraphs of ``table`` that are linked to others by similarity, with their group's label.
 
     Every similar pair that collides in a band ends in one group. Neighbours in
-    the buckets are compared first, which joins large groups by few links. What
-    is left in buckets too large for that is compared by rare shingles, but
-    only between different groups.
+    the buckets are compared first. Paragraphs of buckets too large for that
+    are compared with the typical ones that share a rare shingle, which joins
+    large groups by few links, and then with all others that share one and are
+    still in a different group.
     """
     near = stored(bucket_neighbours(table, bands), "bucket-neighbours")
-    pairs = near.select("h", F.explode(F.array("before", "first")).alias("other")).where("other != h")
-    pairs = pairs.select(F.least("h", "other").alias("a"), F.greatest("h", "other").alias("b")).distinct()
-    links = stored(verified(stored(pairs, "paragraph-pairs"), table, similarity), "paragraph-links")
-    groups = _grouped(links)
+    pairs = near.select("h", F.explode(F.array("before", "first")).alias("other"))
+    links = stored(verified(_ordered(pairs), table, similarity), "paragraph-links")
     crowded = stored(near.where(F.col("size") > SMALL_BUCKET).select("h").distinct(), "crowded-paragraphs")
     if crowded.isEmpty():
-        return groups
-    members = table.join(checked_broadcast(crowded), "h").groupBy("h").agg(F.min("words").alias("words")).join(
-        checked_broadcast(groups.withColumnRenamed("s", "h")), "h", "left"
-    ).withColumn("label", F.coalesce("label", "h"))
-    pairs = stored(pairs_by_rare_shingles(members, similarity), "crowded-pairs")
+        return _grouped(links)
+    members = table.join(checked_broadcast(crowded), "h").groupBy("h").agg(F.min("words").alias("words"))
+    keys, typical = rare_shingles(members, similarity)
+    pairs = keys.join(typical, "shingle").select("h", F.col("typical").alias("other"))
+    links = stored(links.union(verified(_ordered(pairs), table, similarity)), "paragraph-links")
+    groups = _grouped(links)
+    pairs = stored(pairs_between_groups(keys, groups, similarity), "crowded-pairs")
     more = stored(verified(pairs, table, similarity), "crowded-links")
     return groups if more.isEmpty() else _grouped(links.union(more))
 
 
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """(a, b): the different ``pairs`` (h, other), smaller one first."""
+    pairs = pairs.where("other != h").select(F.least("h", "other").alias("a"), F.greatest("h", "other").alias("b"))
+    return stored(pairs.distinct(), "paragraph-pairs")
+
+
 def _grouped(links: DataFrame) -> DataFrame:
     """(s, label): every paragraph of ``links`` with the smallest one it is linked to."""
     nodes = links.select(F.col("a").alias("s")).union(links.select("b")).distinct()
