@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.llm import line_quality, lm_scoring, toxicity
+from gamepulse.llm import line_quality, lm_scoring, merge_tree, toxicity
 from gamepulse.llm.bpe import digest_encoding
 from gamepulse.llm.exact_dedup import exact_duplicates
 from gamepulse.llm.packing import pack_documents
@@ -99,3 +99,8 @@ def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document under a vocabulary given as ranks, with digests of its ids and of the decoded bytes."""
+    return merge_tree.digest_encoding(documents(spark, folder), tokenizer_file("byte_bpe_50k.tiktoken"))
