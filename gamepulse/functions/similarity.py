@@ -50,18 +50,6 @@ def lcs_series(a, b):
     return pd.Series([lcs_length(x or "", y or "") for x, y in zip(a, b)], dtype="int32")
 
 
-def beats(cand, old, la: int) -> bool:
-    """Whether ``cand`` (lcs, length, id, name) scores higher than ``old`` against a probe of length ``la``.
-
-    Equal scores go to the smaller id; scores compare as exact fractions.
-    """
-    # lcs_c / (la + lb_c) against lcs_o / (la + lb_o), cross-multiplied; an
-    # empty pair has lcs 0, so a zero denominator only meets a zero numerator.
-    left = cand[0] * (la + old[1])
-    right = old[0] * (la + cand[1])
-    return left > right or (left == right and cand[2] < old[2])
-
-
 class CandidateIndex:
     """Character-count profiles of a batch of strings, for fast upper bounds."""
 
@@ -134,21 +122,3 @@ def best_in_batch(probe: str, index: CandidateIndex, ids: np.ndarray, profile, m
             best_num, best_den, best_id = num, den, rid
             best = (lcs, lb, int(row))
     return best
-
-
-def pairs_in_batch(probe: str, index: CandidateIndex, profile, masks, threshold: float):
-    """Rows of the index whose ratio with ``probe`` is at least ``threshold``, with their LCS."""
-    la = len(probe)
-    if la == 0 or len(index.strings) == 0:
-        return []
-    lengths = index.lengths
-    ub_l = np.minimum(index.overlap(profile), np.minimum(lengths, la))
-    t100 = round(threshold * 100)
-    keep = np.nonzero((lengths > 0) & (200 * 100 * ub_l >= t100 * (lengths + la)))[0]
-    out = []
-    for row in keep:
-        lb = int(lengths[row])
-        lcs = lcs_length(probe, index.strings[row], masks)
-        if 200 * 100 * lcs >= t100 * (la + lb):
-            out.append((int(row), lcs, lb))
-    return out

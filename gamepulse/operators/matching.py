@@ -5,121 +5,24 @@ Indel similarity. Comparison strings are normalised titles with their tokens
 sorted, so case, punctuation, numerals, edition words and word order do not
 matter.
 
-Exact top-1 (``best_matches``). The job must report, for every probe name, the
-best catalog title even when it misses the threshold, so every catalog title is
-a candidate for every probe. It is planned so that no pair is ever
-materialised:
-
-1. Both sides are reduced to distinct comparison strings (a catalog string keeps
-   its smallest id), which removes repeated names before any comparison.
-2. The probe strings are counted, and shipped to the executors in broadcast
-   chunks of at most ``PROBE_CHUNK`` strings; a larger probe set is processed
-   chunk by chunk, so the broadcast never grows with the data.
-3. ``mapInPandas`` runs over the partitions of the catalog strings. Each task
-   bounds every (probe, title) pair by shared character counts with numpy and
-   computes the exact LCS only while a candidate can still beat the best found,
-   then emits one partial best per probe.
-4. A hash aggregate keeps the best partial per probe (highest score, then
-   smallest id), and the result is joined back to the probe rows.
-
-Pairs above a threshold (``similar_pairs``) use the same scan and emit only
-the pairs that pass; ``title_clusters`` joins them into connected components.
+Both sides are reduced to distinct comparison strings before any comparison (a
+catalog string keeps its smallest id), and repeated names cost nothing. Matches
+come from an exact join on rare bigrams; only names without one are compared
+with the whole catalog, for the score of their best miss. See ``title_join``.
 """
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from gamepulse.functions import similarity as sim
 from gamepulse.functions.text import sorted_title
+from gamepulse.operators.title_join import nearest_strings, similar_strings
+from gamepulse.sources.warehouse import stored
 
-# The scan helpers travel with the tasks by value, so executors need no
-# installed copy of this package; task code refers only to them and to pandas.
-cloudpickle.register_pickle_by_value(sim)
-
-PROBE_CHUNK = 20000
 MATCH_THRESHOLD = 80.0
 DEFAULT_THRESHOLD = 85.0
 
-_PARTIAL = StructType(
-    [
-        StructField("probe", StringType()),
-        StructField("lcs", IntegerType()),
-        StructField("cand_len", IntegerType()),
-        StructField("best_id", LongType()),
-        StructField("best_name", StringType()),
-    ]
-)
-
-_PAIRS = StructType(
-    [
-        StructField("probe", StringType()),
-        StructField("cand", StringType()),
-        StructField("lcs", IntegerType()),
-    ]
-)
-
-
-def _score(lcs: Column, la: Column, lb: Column) -> Column:
-    return F.when((la > 0) & (lb > 0), F.lit(200.0) * lcs / (la + lb)).otherwise(F.lit(0.0))
-
-
-def _probe_chunks(probes: DataFrame, chunk: int):
-    """Yield lists of at most about ``chunk`` distinct probe strings.
-
-    The common case (a bounded probe set) costs one small collect; a larger set
-    is split by a hash of the string and fetched chunk by chunk.
-    """
-    head = [r[0] for r in probes.limit(chunk + 1).collect()]
-    if len(head) <= chunk:
-        if head:
-            yield head
-        return
-    n = max(2, math.ceil(probes.count() / chunk))
-    keyed = probes.withColumn("_c", F.pmod(F.xxhash64("probe"), F.lit(n)))
-    for i in range(n):
-        yield [r[0] for r in keyed.where(F.col("_c") == i).select("probe").collect()]
-
-
-def _best_partials(spark, probes: list[str], cands: DataFrame) -> DataFrame:
-    shared = spark.sparkContext.broadcast(probes)
-
-    def scan(batches):
-        probe_list = shared.value
-        # Best so far per probe across all batches of this partition:
-        # (lcs, candidate length, id, name); one row per probe is emitted at the end.
-        best: dict[str, tuple[int, int, int, str]] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            strings = pdf["cand"].tolist()
-            alphabet = sim.build_alphabet(strings)
-            index = sim.CandidateIndex(strings, alphabet)
-            ids = pdf["cand_id"].to_numpy(dtype="int64")
-            names = pdf["cand_name"].tolist()
-            for probe in probe_list:
-                found = sim.best_in_batch(probe, index, ids, sim.probe_profile(probe, alphabet), sim.char_masks(probe))
-                if found is None:
-                    continue
-                lcs, lb, row = found
-                cand = (lcs, lb, int(ids[row]), names[row])
-                old = best.get(probe)
-                if old is None or sim.beats(cand, old, len(probe)):
-                    best[probe] = cand
-        if best:
-            yield pd.DataFrame(
-                [(p, *v) for p, v in best.items()],
-                columns=["probe", "lcs", "cand_len", "best_id", "best_name"],
-            )
-
-    return cands.mapInPandas(scan, _PARTIAL)
-
 
 def _distinct_candidates(cands: DataFrame) -> DataFrame:
     """One row per comparison string: its smallest id and that id's name."""
@@ -130,133 +33,45 @@ def _distinct_candidates(cands: DataFrame) -> DataFrame:
     )
 
 
-def best_matches(probes: DataFrame, cands: DataFrame, chunk: int = PROBE_CHUNK) -> DataFrame:
-    """Exact top-1 catalog candidate of every distinct probe string.
+def candidate_matches(probes: DataFrame, cands: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
+    """The best candidate of every distinct probe that has one from ``threshold`` up.
 
-    ``probes``: column ``probe`` (comparison string). ``cands``: ``cand``
-    (comparison string), ``cand_id`` (long), ``cand_name``. Returns one row per
-    distinct probe with ``best_id``, ``best_name`` and ``score``; the best has
-    the highest score, then the smallest id. Probes get no row when there are
-    no candidates.
+    ``probes``: column ``probe``; ``cands``: ``cand``, ``cand_id``, ``cand_name``.
+    Returns probe, best_id, best_name and score; the best has the highest score,
+    then the smallest id.
     """
-    spark = probes.sparkSession
-    distinct_probes = probes.select("probe").where(F.col("probe").isNotNull()).distinct()
-    distinct_cands = _distinct_candidates(cands)
-    parts = [
-        _best_partials(spark, chunk_list, distinct_cands)
-        for chunk_list in _probe_chunks(distinct_probes, chunk)
-    ]
-    if not parts:
-        return spark.createDataFrame([], "probe string, best_id bigint, best_name string, score double")
-    partials = parts[0]
-    for p in parts[1:]:
-        partials = partials.unionByName(p)
-    scored = partials.withColumn(
-        "score", _score(F.col("lcs"), F.char_length("probe"), F.col("cand_len"))
+    cands = _distinct_candidates(cands)
+    sides = probes.select(F.col("probe").alias("s"), F.lit(True).alias("left")).unionByName(
+        cands.select(F.col("cand").alias("s"), F.lit(False).alias("left"))
     )
-    return (
-        scored.groupBy("probe")
-        .agg(
-            F.max_by(
-                F.struct("best_id", "best_name", "score"),
-                F.struct(F.col("score"), (-F.col("best_id")).alias("neg_id")),
-            ).alias("b")
-        )
-        .select("probe", "b.best_id", "b.best_name", "b.score")
+    strings = sides.where(F.col("s") != "").groupBy("s").agg(F.max("left").alias("left"), F.max(~F.col("left")).alias("right"))
+    found = similar_strings(strings, threshold).join(cands, F.col("b") == F.col("cand"))
+    best = F.min(F.struct((-F.col("score")).alias("s"), "cand_id", "cand_name")).alias("m")
+    return found.groupBy(F.col("a").alias("probe")).agg(best).select(
+        "probe", F.col("m.cand_id").alias("best_id"), F.col("m.cand_name").alias("best_name"), (-F.col("m.s")).alias("score")
     )
 
 
-def similar_pairs(strings: DataFrame, threshold: float, chunk: int = PROBE_CHUNK) -> DataFrame:
-    """All pairs of distinct strings (column ``s``) whose score is at least ``threshold``.
+def best_matches(probes: DataFrame, cands: DataFrame) -> DataFrame:
+    """The best candidate of every distinct probe, however low its score.
 
-    Output (a, b) with a < b, one row per pair. Only passing pairs are emitted.
+    Columns as in ``candidate_matches``. Probes get no row when there are no
+    candidates.
     """
-    spark = strings.sparkSession
-    uniq = strings.select(F.col("s")).where(F.col("s").isNotNull() & (F.col("s") != "")).distinct()
-    probes = uniq.select(F.col("s").alias("probe"))
-    outs = []
-    for chunk_list in _probe_chunks(probes, chunk):
-        shared = spark.sparkContext.broadcast(chunk_list)
-
-        def scan(batches, shared=shared):
-            probe_list = shared.value
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                cands = pdf["s"].tolist()
-                alphabet = sim.build_alphabet(cands)
-                index = sim.CandidateIndex(cands, alphabet)
-                rows = []
-                for probe in probe_list:
-                    profile = sim.probe_profile(probe, alphabet)
-                    for row, lcs, _lb in sim.pairs_in_batch(
-                        probe, index, profile, sim.char_masks(probe), threshold
-                    ):
-                        if probe < cands[row]:
-                            rows.append((probe, cands[row], lcs))
-                yield pd.DataFrame(rows, columns=["probe", "cand", "lcs"])
-
-        outs.append(uniq.mapInPandas(scan, _PAIRS))
-    if not outs:
-        return spark.createDataFrame([], "a string, b string, score double")
-    pairs = outs[0]
-    for o in outs[1:]:
-        pairs = pairs.unionByName(o)
-    return pairs.select(
-        F.col("probe").alias("a"),
-        F.col("cand").alias("b"),
-        _score(F.col("lcs"), F.char_length("probe"), F.char_length("cand")).alias("score"),
+    probes = probes.select("probe").where(F.col("probe").isNotNull()).distinct()
+    matched = stored(candidate_matches(probes, cands), "title-matches")
+    rest = _distinct_candidates(cands)
+    missed = nearest_strings(probes.join(matched, "probe", "left_anti"), rest)
+    return matched.unionByName(
+        missed.join(rest, "cand").select("probe", F.col("cand_id").alias("best_id"), F.col("cand_name").alias("best_name"), "score")
     )
 
 
-def _bigrams(col: Column) -> Column:
-    """Distinct character bigrams of a string (the whole string when shorter)."""
-    return F.when(
-        F.char_length(col) < 2, F.array(col)
-    ).otherwise(F.array_distinct(F.regexp_extract_all(col, F.lit("(?s)(?=(.{2}))"), 1)))
-
-
-_lcs_udf = F.pandas_udf(sim.lcs_series, IntegerType())
-
-
-def candidate_matches(probes: DataFrame, cands: DataFrame, threshold: float = MATCH_THRESHOLD,
-                      prefix_share: float = 0.5) -> DataFrame:
-    """Fast top-1 matching that may miss a pair but never reports a wrong score.
-
-    Each comparison string keeps the rarest ``prefix_share`` of its character
-    bigrams (rarity counted over both sides, one more than the share); probe
-    and candidate strings that share a kept bigram become candidate pairs, an
-    equi-join on rare bigrams in the manner of prefix filtering (Chaudhuri,
-    Ganti and Kaushik, ICDE 2006). Every candidate pair is scored exactly, so
-    each reported score is true; pairs that share no rare bigram are missed.
-    """
-    distinct_probes = probes.select("probe").where(F.col("probe").isNotNull() & (F.col("probe") != "")).distinct()
-    distinct_cands = _distinct_candidates(cands).where(F.col("cand") != "")
-    grams_p = distinct_probes.select("probe", F.explode(_bigrams(F.col("probe"))).alias("g"))
-    grams_c = distinct_cands.select("cand", F.explode(_bigrams(F.col("cand"))).alias("g"))
-    freq = grams_p.select("g").unionByName(grams_c.select("g")).groupBy("g").agg(F.count(F.lit(1)).alias("f"))
-
-    def prefix(grams: DataFrame, key: str) -> DataFrame:
-        ranked = grams.join(freq, "g").withColumn(
-            "r", F.row_number().over(Window.partitionBy(key).orderBy("f", "g"))
-        ).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(key)))
-        return ranked.where(F.col("r") <= F.floor(F.col("n") * prefix_share) + 1).select(key, "g")
-
-    pairs = prefix(grams_p, "probe").join(prefix(grams_c, "cand"), "g").select("probe", "cand").distinct()
-    la, lb = F.char_length("probe"), F.char_length("cand")
-    t100 = int(round(threshold * 100))
-    # Length filter: a pair can only reach the threshold when 200 * min >= t * (la + lb).
-    pairs = pairs.where(F.least(la, lb) * 20000 >= (la + lb) * t100)
-    scored = pairs.join(distinct_cands, "cand").withColumn("lcs", _lcs_udf("probe", "cand")).where(
-        F.col("lcs") * 20000 >= (la + lb) * t100
-    )
-    scored = scored.withColumn("score", _score(F.col("lcs"), la, lb))
-    return scored.groupBy("probe").agg(
-        F.max_by(
-            F.struct(F.col("cand_id").alias("best_id"), F.col("cand_name").alias("best_name"), "score"),
-            F.struct(F.col("score"), (-F.col("cand_id")).alias("neg_id")),
-        ).alias("b")
-    ).select("probe", "b.best_id", "b.best_name", "b.score")
+def similar_pairs(strings: DataFrame, threshold: float) -> DataFrame:
+    """All pairs (a, b, score) of distinct strings (column ``s``) with a < b whose score is at least ``threshold``."""
+    uniq = strings.select("s").where(F.col("s") != "").distinct()
+    both = uniq.select("s", F.lit(True).alias("left"), F.lit(True).alias("right"))
+    return similar_strings(both, threshold).where(F.col("a") < F.col("b"))
 
 
 # ----------------------------------------------------------------- the jobs
@@ -296,7 +111,7 @@ def fuzzy_best_match(
 
 def approx_title_candidates(names: DataFrame, catalog_names: DataFrame, threshold: float = MATCH_THRESHOLD,
                             key=sorted_title) -> DataFrame:
-    """Category names with a catalog title found by ``candidate_matches`` at ``threshold``."""
+    """Category names with a catalog title from ``threshold`` up; names without one are left out, which saves their search."""
     probes = names.select("name").where(F.col("name").isNotNull()).distinct()
     keyed = probes.select("name", key(F.col("name")).alias("probe"))
     best = candidate_matches(keyed.select("probe"), catalog_candidates(catalog_names, key), threshold)

@@ -84,18 +84,36 @@ def test_pruned_top1_equals_exhaustive(spark, probes, cand_strings):
     cands = list(enumerate(cand_strings, start=1))
     pdf = spark.createDataFrame([(p,) for p in probes], "probe string")
     cdf = spark.createDataFrame([(s, i, f"n{i}") for i, s in cands], "cand string, cand_id long, cand_name string")
-    got = {r["probe"]: (r["best_id"], r["score"]) for r in matching.best_matches(pdf, cdf, chunk=3).collect()}
+    got = {r["probe"]: (r["best_id"], r["score"]) for r in matching.best_matches(pdf, cdf).collect()}
     want = _brute_best(set(probes), cands)
     assert set(got) == set(want)
     for p, (cid, sc) in want.items():
         assert got[p][0] == cid and abs(got[p][1] - sc) < 1e-9
 
 
+def test_best_match_of_a_game_with_several_names(spark):
+    """A game that changed its name is one row per name, and a miss names the closest of them once."""
+    catalog = spark.createDataFrame([(1, "alpha centauri"), (1, "quite another"), (2, "zzz")], "rawg_id long, name string")
+    names = spark.createDataFrame([("quite far away",), ("alpha centaurs",)], "name string")
+    got = {r["category_name"]: (r["best_id"], r["best_name"], r["matched"]) for r in matching.fuzzy_best_match(names, catalog).collect()}
+    assert got == {"quite far away": (1, "quite another", False), "alpha centaurs": (1, "alpha centauri", True)}
+
+
+@pytest.mark.parametrize("threshold", [50.0, 68.0, 80.0, 85.0, 100.0])
+def test_no_similar_pair_is_lost(spark, threshold):
+    """Short and repetitive strings around the length where pairs need not share a bigram."""
+    rng = random.Random(int(threshold))
+    strings = sorted({"".join(rng.choices("ab", k=rng.randint(1, 14))) for _ in range(60)} | {"a", "b", "ab", "axb", "x" * 40, "x" * 45})
+    got = {(r["a"], r["b"]): r["score"] for r in matching.similar_pairs(spark.createDataFrame([(s,) for s in strings], "s string"), threshold).collect()}
+    want = {(a, b): ratio(a, b) for a in strings for b in strings if a < b and ratio(a, b) >= threshold}
+    assert got.keys() == want.keys() and all(abs(got[p] - want[p]) < 1e-9 for p in want)
+
+
 @given(st.lists(st.text(alphabet="abcd e", min_size=1, max_size=10), min_size=1, max_size=15))
 @settings(max_examples=10, deadline=None)
 def test_similar_pairs_equals_exhaustive(spark, strings):
     df = spark.createDataFrame([(s,) for s in strings], "s string")
-    got = {(r["a"], r["b"]) for r in matching.similar_pairs(df, 80.0, chunk=4).collect()}
+    got = {(r["a"], r["b"]) for r in matching.similar_pairs(df, 80.0).collect()}
     uniq = sorted({s for s in strings if s})
     want = {(a, b) for a in uniq for b in uniq if a < b and 200 * lcs_table(a, b) >= 80 * (len(a) + len(b))}
     assert got == want
