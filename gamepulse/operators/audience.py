@@ -19,6 +19,8 @@ from gamepulse.functions.text import NON_GAME_CATEGORIES, fill_image_url, is_non
 
 TOP_CATEGORIES = 100
 STREAMS_PER_CATEGORY = 100
+# Parts among which the streams of one category are dealt out.
+STREAM_PARTS = 32
 
 
 def _order_key(page: str = "page", position: str = "position") -> Column:
@@ -89,19 +91,6 @@ def _source_slot(page: str = "page", position: str = "position") -> Column:
     return F.col(page).cast("long") * F.lit(1 << 32) + F.col(position).cast("long")
 
 
-def first_stream_views(streams: DataFrame) -> DataFrame:
-    """One row per (snapshot_id, game_id, stream id) with the slot and viewers of its first listing.
-
-    Only fixed-width values are aggregated, so Spark plans a hash aggregate with
-    map-side combining (no sort).
-    """
-    slot = _source_slot()
-    return streams.groupBy("snapshot_id", "game_id", F.col("id").alias("stream_id")).agg(
-        F.min(slot).alias("slot"),
-        F.min_by(F.col("viewer_count"), slot).alias("viewer_count"),
-    )
-
-
 def unique_streams(streams: DataFrame) -> DataFrame:
     """One row per (snapshot_id, game_id, stream id): its first listing by (page, position).
 
@@ -149,25 +138,35 @@ def streams_per_game(streams: DataFrame, n: int = STREAMS_PER_CATEGORY) -> DataF
 def rollup_streams(streams: DataFrame, n: int = STREAMS_PER_CATEGORY) -> DataFrame:
     """Per (snapshot_id, game_id): viewers and count over the first n streams, plus all streams.
 
-    The cut and the full count are two small aggregates over the same
-    de-duplicated streams, joined on the pair; neither collects a category's
-    streams into one task.
+    One pass over the streams. A category's streams are dealt by their ids to
+    ``STREAM_PARTS`` parts, which the only shuffle of all rows keeps together.
+    Each part drops repeated streams, counts the rest and passes on its first n;
+    the category's first n are among these, and its count is the parts' sum.
     """
-    uniq = first_stream_views(streams)
-    w = Window.partitionBy("snapshot_id", "game_id").orderBy("slot", "stream_id")
-    top = (
-        uniq.withColumn("r", F.row_number().over(w))
-        .where(F.col("r") <= n)
-        .groupBy("snapshot_id", "game_id")
+    part, category = ["snapshot_id", "game_id", "part"], ["snapshot_id", "game_id"]
+    slot = _source_slot()
+    dealt = streams.select(
+        "snapshot_id", "game_id", F.pmod(F.xxhash64("id"), F.lit(STREAM_PARTS)).cast("int").alias("part"),
+        F.col("id").alias("stream_id"), slot.alias("slot"), F.coalesce(F.col("viewer_count"), F.lit(0)).cast("long").alias("viewer_count"),
+    ).repartition(*part)
+    # Fixed-width values only, so that Spark plans a hash aggregate.
+    uniq = dealt.groupBy(*part, "stream_id").agg(F.min("slot").alias("slot"), F.min_by("viewer_count", "slot").alias("viewer_count"))
+    in_order = Window.partitionBy(*part).orderBy("slot", "stream_id")
+    first = (
+        uniq.withColumn("in_part", F.count(F.lit(1)).over(Window.partitionBy(*part)))
+        .withColumn("place", F.row_number().over(in_order))
+        .where(F.col("place") <= n)
+    )
+    counted = F.col("r") <= n
+    return (
+        first.withColumn("r", F.row_number().over(Window.partitionBy(*category).orderBy("slot", "stream_id")))
+        .groupBy(*category)
         .agg(
-            F.sum(F.coalesce(F.col("viewer_count").cast("long"), F.lit(0).cast("long"))).alias("viewers"),
-            F.count(F.lit(1)).cast("int").alias("streams"),
+            F.sum(F.when(counted, F.col("viewer_count"))).alias("viewers"),
+            F.count_if(counted).cast("int").alias("streams"),
+            F.sum(F.when(F.col("place") == 1, F.col("in_part"))).alias("all_streams"),
         )
     )
-    total = uniq.groupBy("snapshot_id", "game_id").agg(F.count(F.lit(1)).alias("all_streams"))
-    return top.join(total, ["snapshot_id", "game_id"]).select(
-        "snapshot_id", "game_id", "viewers", "streams", "all_streams"
-    )
 
 
 def audience_rows(

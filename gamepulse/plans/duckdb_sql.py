@@ -685,8 +685,8 @@ v AS (
   SELECT 'stg_rawg' AS table_name, 'rawg_id' AS column_name, 'not_null' AS rule, CAST(rawg_id AS VARCHAR) AS key_value, CAST(NULL AS INTEGER) AS length FROM cat WHERE rawg_id IS NULL
   UNION ALL SELECT 'stg_rawg', 'name', 'max_length', CAST(rawg_id AS VARCHAR), length(name) FROM cat WHERE length(name) > 255
   UNION ALL SELECT 'stg_rawg', 'slug', 'max_length', CAST(rawg_id AS VARCHAR), length(slug) FROM cat WHERE length(slug) > 255
-  UNION ALL SELECT 'stg_twitch', 'twitch_game_id', 'max_length', twitch_game_id, length(twitch_game_id) FROM aud WHERE length(twitch_game_id) > 50
-  UNION ALL SELECT 'stg_twitch', 'name', 'max_length', twitch_game_id, length(name) FROM aud WHERE length(name) > 255
+  UNION ALL SELECT 'stg_twitch', 'twitch_game_id', 'max_length', snapshot_id || ':' || twitch_game_id, length(twitch_game_id) FROM aud WHERE length(twitch_game_id) > 50
+  UNION ALL SELECT 'stg_twitch', 'name', 'max_length', snapshot_id || ':' || twitch_game_id, length(name) FROM aud WHERE length(name) > 255
   UNION ALL SELECT 'stg_reddit', 'post_id', 'not_null', post_id, NULL FROM pst WHERE post_id IS NULL
   UNION ALL SELECT 'stg_reddit', 'post_id', 'max_length', post_id, length(post_id) FROM pst WHERE length(post_id) > 20
   UNION ALL SELECT 'stg_reddit', 'subreddit', 'max_length', post_id, length(subreddit) FROM pst WHERE length(subreddit) > 50

@@ -11,7 +11,7 @@ from gamepulse import schemas
 from gamepulse.operators import catalog as cat
 from gamepulse.operators import posts as po
 from gamepulse.operators import star
-from gamepulse.operators.quality import QualityGateError, enforce_gate, quality_gate
+from gamepulse.operators.quality import SCHEMA_RULES, QualityGateError, enforce_gate, quality_gate, violations
 from gamepulse.plans import jobs
 from gamepulse.plans.build import Build, run_clock
 from gamepulse.plans.loads import clear_staging, load_audience, load_catalog, load_posts, table_counts
@@ -67,6 +67,14 @@ def test_comment_ids_shared_across_files(spark):
     assert r["text"] == "first text" and r["sentiment_label"] == "negative" and float(r["sentiment_score"]) == -1.0
 
 
+def test_violations_name_the_snapshot_and_the_category(spark):
+    row = (7, "c" * 51, "n" * 255, "", 1, 1, 1, T0)
+    columns = "snapshot_id long, twitch_game_id string, name string, box_art_url string, viewer_count long, stream_count int, rank_position int, snapshot_time timestamp_ntz"
+    rules = [r for r in SCHEMA_RULES if r[0] == "stg_twitch"]
+    found = violations({"stg_twitch": spark.createDataFrame([row], columns)}, rules).collect()
+    assert [tuple(r) for r in found] == [("stg_twitch", "twitch_game_id", "max_length", "7:" + "c" * 51, 51)]
+
+
 def test_posts_summary_ignores_zeros(spark):
     df = spark.createDataFrame([(0, 1), (10, 0), (-4, 3)], "score int, num_comments int").withColumn(
         "created_utc", F.lit(None).cast("timestamp_ntz")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from gamepulse.plans import jobs
 
 
@@ -11,7 +13,9 @@ def plan_text(df) -> str:
 
 def test_stream_rollup_cuts_before_the_shuffle_and_prunes_columns(spark, small_dir):
     plan = plan_text(jobs.rollup_streams_job(spark, small_dir))
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    # Top-down: what the second shuffle gets has been cut to the first 100 of each part.
+    _, second, first = plan.split("Exchange hashpartitioning")
+    assert re.search(r"Filter \(place#\d+ <= 100\)", second) and "place" not in first
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "title" not in scan and "tags" not in scan and "user_login" not in scan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
@@ -22,6 +26,13 @@ def test_stream_dedupe_is_a_hash_aggregate(spark, small_dir):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def test_stream_rollup_reads_and_shuffles_the_streams_once(spark, small_dir):
+    plan = plan_text(jobs.rollup_streams_job(spark, small_dir))
+    assert plan.count("FileScan parquet") == 1
+    # All rows by category and part, then the first streams of each part by category.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_sentiment_shuffles_tokens_once_by_document(spark, small_dir):
     plan = plan_text(jobs.score_sentiment_job(spark, small_dir))
     token_exchanges = [l for l in plan.splitlines() if "Exchange hashpartitioning(file_name" in l]
