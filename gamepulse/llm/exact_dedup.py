@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamepulse.llm.tables import texts, without
+from gamepulse.llm.tables import named_by_text, only, texts, without
 from gamepulse.operators.util import checked_broadcast
 from gamepulse.sources.warehouse import stored
 
@@ -124,5 +124,14 @@ def exact_duplicates(docs: DataFrame, bucket_chains: int = BUCKET_CHAINS) -> Dat
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns unchanged."""
-    return without(docs, exact_duplicates(docs).where("NOT kept"))
+    """``docs`` with one row of each group of equal texts, all columns unchanged.
+
+    That is the row with the smallest doc_id. Of rows that repeat both doc_id
+    and text one stays; rows that share a doc_id only are different documents.
+    """
+    found = stored(exact_duplicates(named_by_text(docs)).select("doc_id", "kept"), "exact-duplicates")
+    rest = without(docs, found.where("NOT kept"))
+    again = stored(found.where("kept").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-rows")
+    if again.isEmpty():
+        return rest
+    return without(rest, again).unionByName(only(rest, again).dropDuplicates(["doc_id", "text"]))

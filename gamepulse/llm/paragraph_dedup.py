@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from gamepulse.llm.tables import slices, texts
+from gamepulse.llm.tables import slices, texts, unused_name
 from gamepulse.operators.graph import connected_components
 from gamepulse.operators.util import checked_broadcast
 from gamepulse.sources.warehouse import stored
@@ -306,12 +306,13 @@ def removed_runs(parts: list[str], gone: list, min_words: int = MIN_WORDS) -> li
     return [(a, b) for a, b in runs if sum(len(p.split()) for p in parts[a:b]) >= min_words]
 
 
-def _with_gone(docs: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """``docs`` with the repeated paragraphs of each row in ``_gone``."""
+def _with_gone(docs: DataFrame, similarity: float, recall: float) -> tuple[DataFrame, str]:
+    """``docs`` with the repeated paragraphs of each row in one more column, and that column's name."""
+    name = unused_name(docs, "gone")
     found = stored(repeated_paragraphs(docs, similarity, recall), "paragraphs-by-document")
-    other = checked_broadcast(found.select(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag"), F.col("gone").alias("_gone")))
     own = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
-    return docs.join(other, docs["doc_id"].eqNullSafe(F.col("_id")) & (own == F.col("_tag")), "left").drop("_id", "_tag")
+    both = docs.join(checked_broadcast(found), docs["doc_id"].eqNullSafe(found["doc_id"]) & (own == found["tag"]), "left")
+    return both.select(*[docs[c] for c in docs.columns], found["gone"].alias(name)), name
 
 
 def removed_passages(
@@ -331,7 +332,7 @@ def removed_passages(
             id_type = batch.column("doc_id").type
             types = [id_type, pa.int64(), pa.int64(), pa.int64(), pa.string(), id_type]
             out = []
-            for doc_id, text, gone in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "_gone"))):
+            for doc_id, text, gone in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "gone"))):
                 parts, of = paragraphs(text), {g["place"]: g["of"] for g in gone}
                 for a, b in removed_runs(parts, list(of), min_words):
                     passage = "".join(parts[a:b])
@@ -340,8 +341,8 @@ def removed_passages(
             columns = list(zip(*out)) or repeat([], len(names))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    rows = _with_gone(docs.select("doc_id", "text"), similarity, recall).where("_gone IS NOT NULL")
-    return rows.mapInArrow(
+    rows, _ = _with_gone(docs.select("doc_id", "text"), similarity, recall)
+    return rows.where("gone IS NOT NULL").mapInArrow(
         cut, f"doc_id {kind}, start long, n_chars long, n_words long, passage string, kept_doc_id {kind}"
     )
 
@@ -352,11 +353,12 @@ def remove_repeated_passages(
     """``docs`` with every repeated passage but its first copy cut from ``text``; all rows and columns stay."""
 
     names = docs.columns
+    rows, found = _with_gone(docs, similarity, recall)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             values = batch.column("text").to_pylist()
-            for row, gone in enumerate(batch.column("_gone").to_pylist()):
+            for row, gone in enumerate(batch.column(found).to_pylist()):
                 if gone:
                     parts = paragraphs(values[row])
                     for a, b in reversed(removed_runs(parts, [g["place"] for g in gone], min_words)):
@@ -365,4 +367,4 @@ def remove_repeated_passages(
             columns = {n: batch.column(n) for n in names} | {"text": pa.array(values, batch.column("text").type)}
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    return _with_gone(docs, similarity, recall).mapInArrow(cut, docs.schema)
+    return rows.mapInArrow(cut, docs.schema)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from gamepulse.llm.tables import map_texts, texts, without
+from gamepulse.llm.tables import map_texts, named_by_text, texts, without
 from gamepulse.operators.graph import connected_components
 from gamepulse.sources.warehouse import stored
 
@@ -103,5 +103,9 @@ def simhash_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = 2) -> DataFrame:
-    """``docs`` with the document of the smallest doc_id of each group, all columns unchanged."""
-    return without(docs, simhash_groups(docs, words, max_bits).where("doc_id != component_id"))
+    """``docs`` with the row of the smallest doc_id of each group, all columns unchanged.
+
+    Rows that share a doc_id only are different documents; rows that repeat both
+    doc_id and text stay or go together.
+    """
+    return without(docs, simhash_groups(named_by_text(docs), words, max_bits).where("doc_id != component_id"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse.operators.util import checked_broadcast
@@ -59,10 +59,38 @@ def map_texts(docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch],
     return docs.mapInArrow(task, schema)
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose doc_id is in ``ids``; rows without a doc_id stay.
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``docs`` is called so."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = "_" + name
+    return name
 
-    The ids are stored first, so that a list of proven small size is broadcast and the texts need no shuffle.
+
+def _tag(docs: DataFrame) -> Column:
+    return F.xxhash64(F.coalesce(docs["text"], F.lit("")))
+
+
+def named_by_text(docs: DataFrame) -> DataFrame:
+    """(doc_id, text), where ``doc_id`` tells rows apart that share an id but not their text.
+
+    It sorts as the ids do, with null ids last.
     """
-    gone = stored(ids.select(ids["doc_id"].alias("_gone")).distinct(), "removed-documents")
-    return docs.join(checked_broadcast(gone), docs["doc_id"] == F.col("_gone"), "left_anti")
+    name = F.struct(docs["doc_id"].isNull().alias("unnamed"), docs["doc_id"].alias("id"), _tag(docs).alias("tag"))
+    return docs.select(name.alias("doc_id"), F.coalesce(docs["text"], F.lit("")).alias("text"))
+
+
+def _those(docs: DataFrame, names: DataFrame, how: str) -> DataFrame:
+    # Stored first, so that a list of proven small size is broadcast and the texts need no shuffle.
+    names = stored(names.select("doc_id.id", "doc_id.tag").distinct(), "chosen-documents")
+    return docs.join(checked_broadcast(names), docs["doc_id"].eqNullSafe(names["id"]) & (_tag(docs) == names["tag"]), how)
+
+
+def without(docs: DataFrame, names: DataFrame) -> DataFrame:
+    """``docs`` less the rows that ``names`` (``doc_id`` as in ``named_by_text``) lists."""
+    return _those(docs, names, "left_anti")
+
+
+def only(docs: DataFrame, names: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``names`` (``doc_id`` as in ``named_by_text``) lists."""
+    return _those(docs, names, "left_semi")

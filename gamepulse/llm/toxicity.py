@@ -10,9 +10,11 @@ margin is calibrated to a probability.
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
 from dataclasses import dataclass, replace
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -105,6 +107,12 @@ class Model:
         self.near: dict[str, list[tuple[int, float]]] = {}
         self.seen: set[str] = set()
 
+    def digest(self) -> str:
+        """A name that only models with the same scores share."""
+        parts = [json.dumps([self.landmarks, self.slope, self.offset]).encode()]
+        parts += [b"" if a is None else np.ascontiguousarray(a).tobytes() for a in (self.whiten, self.weights)]
+        return sha256(b"".join(sha256(p).digest() for p in parts)).hexdigest()
+
     def closeness(self, words: list[str]) -> None:
         """Remember how close each new word comes to the landmarks that share its letters."""
         half = WORD_LETTERS // 2
@@ -199,9 +207,10 @@ def _fit(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 def train(values: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS) -> Model:
     """Fit landmarks, support vector machine and calibration on labelled texts.
 
-    Without texts of both kinds every text gets the share of toxic ones.
+    Without texts of both kinds every text gets the share of toxic ones, and
+    without any labels a low score.
     """
-    share = (toxic.sum() + 1) / (len(toxic) + 2)
+    share = (toxic.sum() + 0.1) / (len(toxic) + 1)
     chosen = choose_landmarks(values, toxic, landmarks) if 0 < toxic.sum() < len(toxic) else []
     model = Model(chosen, offset=float(np.log(share / (1 - share))))
     if not chosen:
@@ -251,9 +260,10 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     """(doc_id, score) of every whole text; a null text scores as the empty one. Rows are kept one to one."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    name = model.digest()
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        own = held(("toxicity", id(shared.value)), lambda: replace(shared.value))
+        own = held(("toxicity", name), lambda: replace(shared.value))
         scores = own.score(batch.column("text").to_pylist())
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
 

@@ -50,6 +50,15 @@ def test_toxicity_finds_insults_held_out(spark):
     assert scores[1] > 0.5 and scores[2] > scores[0] and scores[0] < 0.3 and scores[3] < 0.3
 
 
+def test_models_in_turn_keep_their_own_scores(spark):
+    """Workers remember models; one must never answer for another that took its place in memory."""
+    docs = spark.createDataFrame([(0, "any text")], "doc_id long, text string").coalesce(1)
+    for i in range(30):
+        offset = -1.0 if i % 2 else 1.0
+        score = toxicity.score_documents(docs, toxicity.Model([], offset=offset)).first().score
+        assert np.isclose(score, 1 / (1 + np.exp(-offset)))
+
+
 def test_toxicity_without_labels_is_flat():
     assert 0 < toxicity.train([], np.zeros(0, np.int64)).score(["any"])[0] < 1
 

@@ -9,9 +9,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+import tiktoken
 from tokenizers import Tokenizer
 
-from gamepulse.llm import bpe, packing
+from gamepulse.llm import bpe, merge_tree, packing
 
 ODD = ["a  b\n \nc", "don't we'll", "<|endoftext|>x <|endoftext|>", "漢字 😀\x85é", "ΑΣ ΌΣΟΣ", "1234 5,6.", " lead", "tail "]
 
@@ -42,6 +43,35 @@ def test_encoded_documents_round_trip(corpus, texts, folder):
         assert digests[r.doc_id].ids_sha256 == hashlib.sha256(",".join(map(str, r.ids)).encode()).hexdigest()
 
 
+def test_merge_tree_equals_the_library(texts, folder):
+    encoder = merge_tree.MergeTreeEncoder(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    split = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    library = tiktoken.Encoding("test", pat_str=split, mergeable_ranks=encoder.ranks, special_tokens={})
+    for value in [t or "" for t in texts] + ODD + ["ab" * 3000, "é", "\0\0"]:
+        ids = np.frombuffer(encoder.encode(value), "<u4").tolist()
+        assert ids == library.encode_ordinary(value)
+        assert encoder.decode(ids) == value.encode()
+
+
+def test_merges_take_the_leftmost_of_equal_pairs():
+    ranks = {b"a": 0, b"b": 1, b"aa": 2, b"ab": 3, b"aab": 4}
+    assert merge_tree.merge_piece(b"aaa", ranks) == [2, 0]
+    assert merge_tree.merge_piece(b"aaab", ranks) == [2, 3]
+    assert merge_tree.merge_piece(b"baab", ranks) == [1, 4]
+    assert merge_tree.merge_piece(b"a", ranks) == [0]
+
+
+def test_merge_tree_documents_round_trip(corpus, texts, empty, folder):
+    path = os.path.join(folder, "byte_bpe_50k.tiktoken")
+    back = merge_tree.decode_documents(merge_tree.encode_documents(corpus, path), path).collect()
+    assert {r.doc_id: bytes(r.decoded) for r in back} == {i: (t or "").encode() for i, t in enumerate(texts)}
+    digests = {r.doc_id: r for r in merge_tree.digest_encoding(corpus, path).collect()}
+    for r in back:
+        assert digests[r.doc_id].ids_sha256 == hashlib.sha256(np.array(r.ids, "<u4").tobytes()).hexdigest()
+        assert digests[r.doc_id].decoded_sha256 == hashlib.sha256(bytes(r.decoded)).hexdigest()
+    assert merge_tree.digest_encoding(empty, path).count() == merge_tree.encode_documents(empty, path).count() == 0
+
+
 def test_packed_pieces_hold_every_token_once(corpus, texts, folder):
     path = os.path.join(folder, "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
