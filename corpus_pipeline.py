@@ -15,13 +15,13 @@ from gamepulse.llm.exact_dedup import drop_exact_duplicates
 from gamepulse.llm.packing import pack_documents
 from gamepulse.llm.paragraph_dedup import remove_repeated_passages
 from gamepulse.llm.simhash_dedup import drop_near_duplicates
-from gamepulse.llm.tables import without
+from gamepulse.llm.tables import named_by_text, without
 from gamepulse.sources.warehouse import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the toxicity model, trained on the labels in ``folder``, does not reject."""
-    scores = toxicity.score_documents(docs, queries.toxicity_model(spark, folder))
+    scores = toxicity.score_documents(named_by_text(docs), queries.toxicity_model(spark, folder))
     return without(docs, scores.where(F.col("score") >= toxicity.TOXIC_FROM))
 
 
