@@ -195,7 +195,12 @@ def audience_rows(
         (ranked.snapshot_id == rolled.r_snapshot_id) & (ranked.id == rolled.r_game_id),
         "left",
     )
-    return joined.select(
+    return staged_audience(joined)
+
+
+def staged_audience(listed: DataFrame) -> DataFrame:
+    """Ranked categories with ``viewers`` and ``streams`` (null without streams) as the staging table holds them."""
+    return listed.select(
         "snapshot_id",
         F.col("id").alias("twitch_game_id"),
         "name",

@@ -116,6 +116,18 @@ def ingest_audience_job(spark: SparkSession, folder: str) -> DataFrame:
     return load_audience(wh, land.category_pages, land.stream_pages)
 
 
+def incremental_audience_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Audience rows that each weekly run added, changed or removed, as page files landed."""
+    from gamepulse.plans.incremental import load_new_audience
+    from gamepulse.sources.warehouse import Warehouse
+
+    land = Landed(spark, folder)
+    changes = load_new_audience(Warehouse.fresh(spark, "weekly-audience"), land.category_pages, land.stream_pages, land.page_landings)
+    return changes.select(
+        "run_time", "snapshot_id", "twitch_game_id", "change", "name", "viewer_count", "stream_count", "rank_position"
+    )
+
+
 def search_categories_job(spark: SparkSession, folder: str) -> DataFrame:
     """Categories whose name contains 'legends', at most 100."""
     return aud.search_categories(Landed(spark, folder).category_pages, "legends", 100)

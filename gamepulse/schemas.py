@@ -112,6 +112,16 @@ ENVELOPE_FILES = _schema(
     ("body", StringType()),
 )
 
+PAGE_LANDINGS = _schema(
+    ("landing_id", LongType()),
+    ("landed_at", TimestampNTZType()),
+    ("kind", StringType()),
+    ("snapshot_id", LongType()),
+    ("game_id", StringType()),
+    ("page", IntegerType()),
+    ("fetched_at", TimestampNTZType()),
+)
+
 LANDED = {
     "game_pages": GAME_PAGES,
     "lookup_lists": LOOKUP_LISTS,
@@ -121,6 +131,7 @@ LANDED = {
     "comment_rows": COMMENT_ROWS,
     "lexicon_words": LEXICON_WORDS,
     "envelope_files": ENVELOPE_FILES,
+    "page_landings": PAGE_LANDINGS,
 }
 
 # ------------------------------------------------------------- warehouse tables

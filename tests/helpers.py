@@ -12,7 +12,7 @@ import pandas as pd
 
 LANDED_TABLES = [
     "game_pages", "lookup_lists", "category_pages", "stream_pages",
-    "post_rows", "comment_rows", "lexicon_words", "envelope_files",
+    "post_rows", "comment_rows", "lexicon_words", "envelope_files", "page_landings",
 ]
 
 
