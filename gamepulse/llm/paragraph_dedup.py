@@ -20,7 +20,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -168,26 +168,44 @@ def bucket_neighbours(table: DataFrame, bands: int) -> DataFrame:
     )
 
 
-def _shingles(words: Column) -> Column:
+def _shingles(words: str) -> set[str]:
     """The different word shingles of a paragraph."""
-    parts = F.split(words, " ")
-    starts = F.sequence(F.lit(1), F.size(parts) - (SHINGLE_WORDS - 1))
-    return F.array_distinct(F.transform(starts, lambda i: F.concat_ws(" ", F.slice(parts, i, SHINGLE_WORDS))))
+    parts = words.split(" ")
+    return {" ".join(parts[i: i + SHINGLE_WORDS]) for i in range(len(parts) - SHINGLE_WORDS + 1)}
 
 
 def verified(pairs: DataFrame, table: DataFrame, similarity: float) -> DataFrame:
     """The ``pairs`` (a, b) of paragraphs of ``table`` whose shingles have a Jaccard similarity of ``similarity``."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "s"):
+            keep = []
+            for one, other in zip(batch.column("s").to_pylist(), batch.column("t").to_pylist()):
+                s, t = _shingles(one), _shingles(other)
+                common = len(s & t)
+                keep.append(common >= similarity * (len(s) + len(t) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
     used = pairs.select(F.col("a").alias("h")).union(pairs.select("b")).distinct()
-    sets = stored(
-        table.join(checked_broadcast(used), "h").groupBy("h").agg(F.min("words").alias("words"))
-        .select("h", _shingles(F.col("words")).alias("set")),
-        "paragraph-shingles",
+    words = stored(table.join(checked_broadcast(used), "h").groupBy("h").agg(F.min("words").alias("words")), "compared-paragraphs")
+    both = pairs.join(words.select(F.col("h").alias("a"), F.col("words").alias("s")), "a").join(
+        words.select(F.col("h").alias("b"), F.col("words").alias("t")), "b"
     )
-    both = pairs.join(sets.select(F.col("h").alias("a"), F.col("set").alias("s")), "a").join(
-        sets.select(F.col("h").alias("b"), F.col("set").alias("t")), "b"
-    )
-    common = F.size(F.array_intersect("s", "t"))
-    return both.where(common >= similarity * (F.size("s") + F.size("t") - common)).select("a", "b")
+    return both.select("a", "b", "s", "t").mapInArrow(compare, "a long, b long")
+
+
+def shingle_rows(members: DataFrame) -> DataFrame:
+    """(h, shingle): a hash of every different word shingle of ``members`` (h, words)."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "words"):
+            made = [{xxh3_64_intdigest(s) for s in _shingles(words)} for words in batch.column("words").to_pylist()]
+            sizes = np.fromiter(map(len, made), np.int64, len(made))
+            hashes = np.fromiter((h for own in made for h in own), np.uint64, sizes.sum())
+            owner = batch.column("h").take(pa.array(np.repeat(np.arange(len(made)), sizes)))
+            yield pa.RecordBatch.from_arrays([owner, pa.array(hashes.view(np.int64))], ["h", "shingle"])
+
+    return members.select("h", "words").mapInArrow(split, "h long, shingle long")
 
 
 def rare_shingles(members: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
@@ -201,8 +219,7 @@ def rare_shingles(members: DataFrame, similarity: float) -> tuple[DataFrame, Dat
     the shingle that has the fewest rare ones: where many vary one sentence,
     the sentence itself.
     """
-    hashed = F.transform(_shingles(F.col("words")), lambda x: F.xxhash64(x))
-    parts = stored(members.select("h", F.explode(hashed).alias("shingle")), "crowded-shingles")
+    parts = stored(shingle_rows(members), "crowded-shingles")
     shared = parts.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     ranked = stored(
         parts.join(shared, "shingle", "left").groupBy("h").agg(
