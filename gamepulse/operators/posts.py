@@ -84,15 +84,6 @@ def _with_load_time(last: list[str], cleaned: DataFrame) -> list[str]:
     return last + [c for c in ("loaded_at",) if c in cleaned.columns]
 
 
-def stage_posts(posts: DataFrame) -> DataFrame:
-    """The nine staged post columns as the warehouse stores them: no url, an author that is always null."""
-    return posts.select(
-        "post_id", "subreddit", "title", "selftext",
-        F.lit(None).cast("string").alias("author"),
-        "score", "num_comments", "created_utc", "data_source",
-    )
-
-
 def posts_table(rows: DataFrame) -> DataFrame:
     """The post staging table from landed rows alone."""
     return upsert_posts(None, clean_posts(rows))

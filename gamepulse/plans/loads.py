@@ -19,7 +19,9 @@ from gamepulse.operators import posts as po
 from gamepulse.operators import sentiment, star
 from gamepulse.operators.envelopes import loaded_per_document, staged_records
 from gamepulse.plans.build import Build, run_clock
-from gamepulse.sources.warehouse import Warehouse
+from gamepulse.sources.api_pages import read_audience_pages, read_catalog_pages
+from gamepulse.sources.csv_files import read_comments_csv, read_posts_csv
+from gamepulse.sources.warehouse import Warehouse, stored
 
 log = logging.getLogger(__name__)
 
@@ -74,7 +76,7 @@ def load_posts(wh: Warehouse, rows: DataFrame, run_ts: datetime | None = None) -
         merged = merged.join(stored.select("post_id", "sentiment_score"), "post_id", "left")
     else:
         merged = merged.withColumn("sentiment_score", F.lit(None).cast("decimal(4,3)"))
-    return wh.write("stg_reddit", merged)
+    return wh.write("stg_reddit", merged.withColumn("author", F.lit(None).cast("string")))
 
 
 def load_comments(wh: Warehouse, rows: DataFrame, run_ts: datetime | None = None) -> DataFrame:
@@ -84,6 +86,44 @@ def load_comments(wh: Warehouse, rows: DataFrame, run_ts: datetime | None = None
     return wh.write("stg_reddit_comments", po.upsert_comments(stored, cleaned))
 
 
+def _staged_rows(catalog: DataFrame, snapshots: DataFrame, forum: DataFrame, comments: DataFrame, fields: dict[str, list[str]]) -> DataFrame:
+    """The four staging tables in one form: source, and per source the columns that ``fields`` maps to the names of the first."""
+    tables = {"catalog": catalog, "snapshots": snapshots, "posts": forum, "comments": comments}
+    names = ["record_key", "text", "detail", "value"]
+    out = None
+    for source, table in tables.items():
+        columns = [F.expr(e).cast("double" if n == "value" else "string").alias(n) for n, e in zip(names, fields[source])]
+        part = table.select(F.lit(source).alias("source"), *columns)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def load_files(
+    wh: Warehouse, posts: list[str], comments: list[str], catalog: str, categories: str, streams: str, run_ts: datetime | None = None
+) -> DataFrame:
+    """Load raw files into the four staging tables and return the staged rows: source, record_key, text, detail, value.
+
+    ``posts`` and ``comments`` name CSV files, one missing is an error; the
+    other arguments are folders of page documents. ``file_report`` gets the rows
+    read and rejected per file of posts.
+    """
+    spark = wh.spark
+    rows = stored(read_posts_csv(spark, posts), "post-rows")
+    rejected = F.count_if(po.reject_reason(rows).isNotNull())
+    wh.write("file_report", rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_read"), rejected.alias("rows_rejected")))
+    snapshots = load_audience(wh, read_audience_pages(spark, categories, "category"), read_audience_pages(spark, streams, "stream"))
+    return _staged_rows(
+        load_catalog(wh, read_catalog_pages(spark, catalog)), snapshots, load_posts(wh, rows, run_ts),
+        load_comments(wh, read_comments_csv(spark, comments), run_ts),
+        {
+            "catalog": ["rawg_id", "name", "tags", "rating"],
+            "snapshots": ["concat_ws(':', snapshot_id, twitch_game_id)", "name", "box_art_url", "viewer_count"],
+            "posts": ["post_id", "title", "selftext", "score"],
+            "comments": ["comment_id", "text", "sentiment_label", "sentiment_score"],
+        },
+    )
+
+
 def load_envelopes(wh: Warehouse, files: DataFrame) -> DataFrame:
     """Write the records of landed envelope documents to the four staging tables of a new warehouse.
 

@@ -187,6 +187,8 @@ STG_REDDIT = _schema(
     ("subreddit", StringType()),
     ("title", StringType()),
     ("selftext", StringType()),
+    # The source files do not name the author.
+    ("author", StringType()),
     ("score", IntegerType()),
     ("num_comments", IntegerType()),
     ("created_utc", TimestampNTZType()),

@@ -164,7 +164,8 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
-        return self.spark.read.parquet(path)
+        # The schema is given, as a partitioned write without rows leaves no file to take it from.
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def create(self, table: str) -> None:
         """Create ``table`` empty with its declared schema, if it does not exist."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 
+import pytest
 from pyspark.sql import functions as F
 
 from gamepulse.plans import jobs
@@ -43,6 +44,48 @@ def test_comment_csv_resolves_header_aliases(spark, tmp_path):
     ]
 
 
+def test_many_files_are_one_scan_per_header(spark, tmp_path):
+    # Made-up comments; half of the files call the text by another name.
+    paths = []
+    for i in range(40):
+        path = tmp_path / f"{i}.csv"
+        path.write_text(f"{'text' if i % 2 else 'comment'},sentiment\nwords {i},neutral\nmore {i},neutral\n", encoding="utf-8")
+        paths.append(str(path))
+    rows = read_comments_csv(spark, paths)
+    assert rows._jdf.queryExecution().executedPlan().toString().count("FileScan csv") == 2
+    got = {(r.file_name, r.record_no): r.comment or r.text for r in rows.collect()}
+    assert got == {(f"{i}.csv", j): f"{w} {i}" for i in range(40) for j, w in enumerate(("words", "more"))}
+
+
+def test_numbered_rows_keep_their_numbers_and_long_short_rows_their_cells(spark, tmp_path):
+    path = tmp_path / "p.csv"
+    body = "x, \"\"y\"\"\n" * 20_000
+    path.write_text(f'"line_no","title","score","id","url","comms_num","created","body","timestamp"\n"7","t","1","a","u","2","3","{body}"\n"9","t"\n', encoding="utf-8")
+    long, short = read_posts_csv(spark, [str(path)]).orderBy("line_no").collect()
+    assert (long.line_no, long.body, long.timestamp) == (7, body.replace('""', '"'), None)
+    assert (short.line_no, short.title, short.score, short.body) == (9, "t", None, None)
+
+
+def test_loading_files_reports_them_and_misses_none(spark, tmp_path):
+    from gamepulse.plans.loads import load_files
+    from gamepulse.sources.warehouse import Warehouse
+
+    # Made-up posts and comments, and folders without pages.
+    (tmp_path / "p.csv").write_text("title,score,id,url,comms_num,created,body\nA,1,p1,u,1,5,text\nB,inf,p2,u,1,5,text\nC,1\n", encoding="utf-8")
+    (tmp_path / "c.csv").write_text("comment,sentiment\ngood,Positive\n", encoding="utf-8")
+    folders = [str(tmp_path / f) for f in ("games", "categories", "streams")]
+    for f in folders:
+        spark.createDataFrame([("",)], "v string").limit(0).write.text(f)
+    wh = Warehouse.fresh(spark, "test-files")
+    rows = load_files(wh, [str(tmp_path / "p.csv")], [str(tmp_path / "c.csv")], *folders).collect()
+    assert sorted(tuple(r) for r in rows) == [("comments", "kaggle_sentiment_0", "good", "positive", 1.0), ("posts", "p1", "A", "text", 1.0)]
+    assert [tuple(r) for r in wh.read("file_report").collect()] == [("p.csv", 3, 2)]
+    assert wh.read("stg_reddit").select("author").first().author is None
+    # Nothing reads the pages before the posts are there.
+    with pytest.raises(Exception, match="missing.csv"):
+        load_files(wh, [str(tmp_path / "missing.csv")], [str(tmp_path / "c.csv")], *folders)
+
+
 def test_envelope_round_trip(spark, tmp_path):
     df = spark.range(25).select(
         F.col("id").alias("k"), F.concat(F.lit("é\"\n"), F.col("id").cast("string")).alias("v"),
