@@ -554,15 +554,6 @@ def clear_staging_job(spark: SparkSession, folder: str) -> DataFrame:
     return clear_staging(_staged_warehouse(spark, folder, "clear"), list(STAGING_TABLES))
 
 
-def create_tables_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the ten warehouse tables with their declared schemas and list them."""
-    from gamepulse.plans.loads import create_tables
-    from gamepulse.schemas import WAREHOUSE_TABLES
-    from gamepulse.sources.warehouse import Warehouse
-
-    return create_tables(Warehouse.fresh(spark, "tables"), WAREHOUSE_TABLES)
-
-
 def check_constraints_job(spark: SparkSession, folder: str) -> DataFrame:
     """Staged rows that break a not-null or length rule, written to a violations table."""
     from gamepulse.plans.loads import load_checked
