@@ -1,117 +1,163 @@
-"""Cross-entropy difference of documents under a target and a background n-gram model.
+"""Cross-entropy difference of documents under a target and a background model of word pairs.
 
-Both models predict each byte of a text from the two bytes before it. Bytes are
-the shared vocabulary: it needs no cut-off, covers every language, and bounds a
-model at 2 ** 24 entries, so the models can be sent to every task however large
-the corpus is that they are counted from.
+Both models predict each word of a text, and its end, from the word before. They
+share one vocabulary, all words of the corpus, and are matched in size: counts
+of the background are scaled to as many words as the target has.
+
+The counts are a Spark table that grows with the corpus. Documents are dealt
+into slices of a few megabytes, and every slice asks for the totals of its
+distinct pairs and words once. However frequent a word is, it is then one entry
+per slice, so no task gets more of the table than others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from gamepulse.llm.tables import map_texts, slices, texts
+from gamepulse.llm.tables import texts
 from gamepulse.operators.util import checked_broadcast
+from gamepulse.sources.warehouse import stored
 
-GRAMS = 1 << 24
-# Weight of the shorter context's prediction, in observations.
+# Text handled together by one task.
+SLICE_BYTES = 8 * 1024 * 1024
+# Weight of the word's own frequency in the prediction from the word before, in observations.
 PRIOR = 16.0
+# Odd factors that make one number of the hashes of two neighbouring words.
+BEFORE, AFTER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def trigrams(values: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The last three bytes at every byte of the texts, as one number each, and how many each text has.
+def word_pairs(values: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the word before and of the pair at every prediction, and how many predictions each text has.
 
-    The first bytes of a text follow two zero bytes.
+    A text of n words has n + 1 predictions, the last being its end; one without
+    words has none. The start and the end are one mark. Keys of words are odd,
+    those of pairs even. ASCII capitals count as small letters.
     """
-    encoded = [v.encode() for v in values]
-    sizes = np.array([len(v) for v in encoded], dtype=np.int64)
-    data = np.frombuffer(b"\0\0" + b"\0\0".join(encoded), dtype=np.uint8).astype(np.uint32)
-    grams = (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
-    inside = np.ones(len(grams), bool)
-    ends = np.cumsum(sizes + 2)[:-1] - 2
-    inside[ends] = False
-    inside[ends + 1] = False
-    return grams[inside], sizes
-
-
-def count_grams(docs: DataFrame) -> DataFrame:
-    """(gram, n, target): how often each trigram occurs in all texts, and in those marked ``is_target``."""
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, sums = np.zeros(0, np.uint32), np.zeros((0, 2), np.int64)
-        for batch in slices(batches):
-            mine = batch.column("is_target").to_pylist()
-            values = batch.column("text").to_pylist()
-            for column in (0, 1):
-                grams, _ = trigrams([v for v, t in zip(values, mine) if t == bool(column)])
-                own, counts = np.unique(grams, return_counts=True)
-                merged, place = np.unique(np.append(keys, own), return_inverse=True)
-                total = np.zeros((len(merged), 2), np.int64)
-                total[place[: len(keys)]] = sums
-                total[place[len(keys):], column] += counts
-                keys, sums = merged, total
-        yield pa.RecordBatch.from_pydict(
-            {"gram": keys.astype(np.int32), "n": sums.sum(axis=1), "target": sums[:, 1].copy()}
-        )
-
-    return docs.mapInArrow(task, "gram int, n long, target long").groupBy("gram").agg(
-        F.sum("n").alias("n"), F.sum("target").alias("target")
-    )
-
-
-def losses(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The loss in bits of every possible trigram's last byte, given the trigram counts of a corpus.
-
-    Each context adds ``PRIOR`` observations of what the next shorter one predicts.
+    words = [v.encode().lower().split() for v in values]
+    sizes = np.array([len(w) + 1 if w else 0 for w in words], dtype=np.int64)
+    before = np.zeros(sizes.sum(), np.uint64)
+    inside = np.ones(len(before), bool)
+    inside[(np.cumsum(sizes) - sizes)[sizes > 0]] = False
+    before[inside] = np.fromiter(map(xxh64_intdigest, chain.from_iterable(words)), np.uint64)
+    after = np.append(before[1:], np.zeros(min(1, len(before)), np.uint64))
+    return before | np.uint64(1), (before * BEFORE + after * AFTER) & ~np.uint64(1), sizes
+
+
+def _count_slice(parts: int):
+    """Counts the keys of one slice; gives a row for each part of the key range, with keys in order."""
+
+    def count(table: pa.Table) -> pa.Table:
+        before, pairs, sizes = word_pairs(table["text"].to_pylist())
+        target = np.repeat(table["is_target"].to_numpy(), sizes)
+        keys, place, n = np.unique(np.append(before, pairs), return_inverse=True, return_counts=True)
+        wanted = np.bincount(place, weights=np.append(target, target), minlength=len(keys))
+        part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+        ends = np.append(np.flatnonzero(np.diff(part)) + 1, len(keys)) if len(keys) else np.zeros(0, int)
+        spans = list(zip(np.append(0, ends[:-1]), ends))
+        cut = lambda values: pa.array([values[a:b].tobytes() for a, b in spans], pa.binary())
+        return pa.table({
+            "part": pa.array([int(part[a]) for a, _ in spans], pa.int64()),
+            "slice": pa.array([table["slice"][0].as_py()] * len(spans), pa.int64()),
+            "keys": cut(keys), "n": cut(n.astype(np.uint32)), "target": cut(wanted.astype(np.uint32)),
+        })
+
+    return count
+
+
+def _total_part(table: pa.Table) -> pa.Table:
+    """Sums one part of the key range over all slices and answers each slice with the totals of its keys, in their order.
+
+    The first row also tells how many words the part has and how often they occur.
     """
-    full = np.zeros(GRAMS, np.float32)
-    full[grams] = counts
-    by_context = full.reshape(256, 256, 256)
-    pairs = by_context.sum(axis=0, dtype=np.float64)
-    singles = pairs.sum(axis=0)
-    p = (singles + PRIOR / 256) / (singles.sum() + PRIOR)
-    p = (pairs + PRIOR * p) / (pairs.sum(axis=1, keepdims=True) + PRIOR)
-    seen = by_context.sum(axis=2, keepdims=True, dtype=np.float64).astype(np.float32)
-    by_context += np.float32(PRIOR) * p[None].astype(np.float32)
-    by_context /= seen + np.float32(PRIOR)
-    return -np.log2(by_context, out=by_context).ravel()
-
-
-def score_against_target(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
-    """One row per document: doc_id, n_tokens, target_loss, background_loss, difference (bits per byte).
+    joined = lambda column, kind: np.frombuffer(b"".join(table[column].to_pylist()), kind)
+    keys, place = np.unique(joined("keys", np.uint64), return_inverse=True)
+    sums = [np.bincount(place, weights=joined(c, np.uint32)) for c in ("n", "target")]
+    ends = np.cumsum([len(k) // 8 for k in table["keys"].to_pylist()])
+    word = (keys & np.uint64(1)).astype(bool)
+    first = lambda value: pa.array([int(value)] + [0] * (table.num_rows - 1), pa.int64())
+    answers = [pa.array([a.tobytes() for a in np.split(s.astype(np.float32)[place], ends[:-1])], pa.binary()) for s in sums]
+    return pa.table({
+        "slice": table["slice"], "part": table["part"], "n": answers[0], "target": answers[1],
+        "words": first(word.sum()), "n_all": first(sums[0][word].sum()), "target_all": first(sums[1][word].sum()),
+    })
+
+
+def losses(before: np.ndarray, after: np.ndarray, pair: np.ndarray, total: float, words: int) -> np.ndarray:
+    """Bits lost at each prediction, from the counts of the word before, the word itself, the pair, and all words."""
+    alone = (after + PRIOR / words) / (total + PRIOR)
+    return -np.log2((pair + PRIOR * alone) / (before + PRIOR))
+
+
+def _score_slice(words: int, n_all: int, target_all: int):
+    """Scores the documents of one slice with the totals that were gathered for it."""
+    scale = target_all / n_all if target_all else 1.0
+
+    def score(docs: pa.Table, totals: pa.Table) -> pa.Table:
+        before, pairs, sizes = word_pairs(docs["text"].to_pylist())
+        keys, place = np.unique(np.append(before, pairs), return_inverse=True)
+        totals = totals.sort_by("part")
+        doc = np.repeat(np.arange(len(sizes)), sizes)
+        # A document's own words do not speak for it: both models leave them out.
+        _, at, own = np.unique(np.append(doc, doc) * len(keys) + place, return_inverse=True, return_counts=True)
+        own = own[at]
+        ends = np.cumsum(sizes)
+        following = np.arange(1, len(doc) + 1)
+        following[ends[sizes > 0] - 1] = (ends - sizes)[sizes > 0]
+        size = sizes[doc]
+        marked = docs["is_target"].to_numpy()[doc]
+        means = []
+        for column, mine, factor, total in (("target", marked, 1.0, target_all), ("n", True, scale, n_all)):
+            known = np.frombuffer(b"".join(totals[column].to_pylist()), np.float32).astype(np.float64)
+            if len(known) != len(keys):
+                raise ValueError("the totals do not belong to these documents")
+            rest = np.maximum(known[place] - own * np.tile(np.broadcast_to(mine, doc.shape), 2), 0) * factor
+            seen, pair = np.split(rest, 2)
+            loss = losses(seen, seen[following], pair, np.maximum(total - size * mine, 0) * factor, words)
+            means.append(np.bincount(doc, weights=loss, minlength=len(sizes)) / np.maximum(sizes, 1))
+        return pa.table({
+            "doc_id": docs["doc_id"], "n_tokens": sizes, "target_loss": means[0], "background_loss": means[1],
+            "difference": means[0] - means[1],
+        })
+
+    return score
+
+
+def score_against_target(docs: DataFrame, target_ids: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+    """One row per document: doc_id, n_tokens, target_loss, background_loss, difference (bits per token).
 
     The background model is counted over all of ``docs``, the target model over
-    those whose doc_id is in ``target_ids``. A lower ``difference`` is closer to
-    the target. Null and empty texts have no tokens and a difference of zero.
-    Repeated rows are scored, and counted, as often as they occur; repeated
-    target ids count once. Without any target text both models are flat or
-    equal to their prior, which still scores every document.
+    those whose doc_id is in ``target_ids``; a document is scored by the counts
+    of all others. A lower ``difference`` is closer to the target. Tokens are
+    words and the end of the text. Null and empty texts have none and a
+    difference of zero. Repeated rows are scored, and counted, as often as they
+    occur; repeated target ids count once. An empty table gives no rows.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
+    size = docs.agg(F.sum(F.octet_length("text").cast("long")).alias("n")).first()["n"] or 0
+    slices = math.ceil(size / slice_bytes) + 1
     marks = checked_broadcast(target_ids.select(F.col("doc_id").alias("id")).distinct())
-    rows = texts(docs).join(marks, F.col("doc_id") == F.col("id"), "left")
-    table = count_grams(rows.select("text", F.col("id").isNotNull().alias("is_target"))).toPandas()
-    grams = table["gram"].to_numpy()
-    models = [losses(grams, table[c].to_numpy()) for c in ("target", "n")]
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found, sizes = trigrams(batch.column("text").to_pylist())
-        ends = np.cumsum(sizes)
-        sums = []
-        for model in shared.value:
-            running = np.append(0.0, np.cumsum(model[found], dtype=np.float64))
-            sums.append((running[ends] - running[ends - sizes]) / np.maximum(sizes, 1))
-        return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), *map(pa.array, (sizes, sums[0], sums[1], sums[0] - sums[1]))],
-            ["doc_id", "n_tokens", "target_loss", "background_loss", "difference"],
-        )
-
-    return map_texts(
-        texts(docs), work, f"doc_id {kind}, n_tokens long, target_loss double, background_loss double, difference double"
+    rows = texts(docs).join(marks, F.col("doc_id") == F.col("id"), "left").select(
+        "doc_id", "text", F.col("id").isNotNull().alias("is_target"),
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(slices)).alias("slice"),
+    )
+    counts = rows.groupBy("slice").applyInArrow(
+        _count_slice(math.ceil(slices / 2)), "part long, slice long, keys binary, n binary, target binary"
+    )
+    totals = stored(
+        counts.groupBy("part").applyInArrow(
+            _total_part, "slice long, part long, n binary, target binary, words long, n_all long, target_all long"
+        ),
+        "word-pair-totals",
+    )
+    known = totals.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("words", "n_all", "target_all")]).first()
+    return rows.groupBy("slice").cogroup(totals.select("slice", "part", "n", "target").groupBy("slice")).applyInArrow(
+        _score_slice(max(1, known["words"]), known["n_all"], known["target_all"]),
+        f"doc_id {kind}, n_tokens long, target_loss double, background_loss double, difference double",
     )

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, product
 
 import numpy as np
@@ -92,8 +93,44 @@ def test_language_model_prefers_the_target(spark):
     assert scores[40].n_tokens == scores[41].n_tokens == 0 and scores[40].difference == 0
 
 
-def test_losses_are_those_of_a_distribution():
-    grams, _ = lm_scoring.trigrams(["abcabd", "é"])
-    keys, counts = np.unique(grams, return_counts=True)
-    loss = lm_scoring.losses(keys.astype(np.int64), counts).reshape(256, 256, 256)
-    assert np.allclose((2.0 ** -loss[ord("a"), ord("b")]).sum(), 1, atol=1e-3)
+def _bits(text, others, scale, words):
+    """Mean loss of ``text`` under the word pairs of ``others``, counted plainly."""
+    tokens = lambda t: ["", *t.lower().split(), ""] if (t or "").split() else [""]
+    pairs = Counter(p for t in others for p in zip(tokens(t), tokens(t)[1:]))
+    before = Counter()
+    for (a, _), n in pairs.items():
+        before[a] += n
+    total, prior = scale * sum(before.values()), lm_scoring.PRIOR
+    loss = 0
+    for a, b in zip(tokens(text), tokens(text)[1:]):
+        alone = (scale * before[b] + prior / words) / (total + prior)
+        loss -= math.log2((scale * pairs[a, b] + prior * alone) / (scale * before[a] + prior))
+    return loss / max(1, len(tokens(text)) - 1)
+
+
+def test_language_models_equal_plain_counts_of_all_other_documents(corpus, texts):
+    wanted = {i for i in range(len(texts)) if i % 3 == 0}
+    ids = corpus.select("doc_id").where("doc_id % 3 = 0")
+    found = {r.doc_id: r for r in lm_scoring.score_against_target(corpus, ids.union(ids), slice_bytes=20_000).collect()}
+    assert len(found) == len(texts)
+    sizes = [len((t or "").split()) + 1 if (t or "").split() else 0 for t in texts]
+    words = len({w for t in texts for w in (t or "").lower().split()}) + 1
+    scale = sum(sizes[i] for i in wanted) / sum(sizes)
+    for i, text in enumerate(texts):
+        target = _bits(text or "", [texts[j] for j in wanted - {i}], 1, words)
+        background = _bits(text or "", texts[:i] + texts[i + 1:], scale, words)
+        assert found[i].n_tokens == sizes[i]
+        assert np.allclose([found[i].target_loss, found[i].background_loss], [target, background])
+        assert np.isclose(found[i].difference, target - background)
+
+
+def test_language_models_tell_word_choice_from_spelling(spark):
+    rows = [(i, "stone tone one" if i % 2 else "one stone tone") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.difference for r in lm_scoring.score_against_target(docs, docs.where("doc_id % 2 = 1").select("doc_id")).collect()}
+    assert found[1] < found[0]
+
+
+def test_language_models_without_target_or_documents(corpus, empty):
+    assert lm_scoring.score_against_target(empty, empty).isEmpty()
+    assert lm_scoring.score_against_target(corpus, empty).count() == corpus.count()
