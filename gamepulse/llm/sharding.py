@@ -23,7 +23,7 @@ TIE_BITS = 39
 BIN_BITS = 9
 # A median may be off by this share of its node's bytes.
 TOLERANCE = 0.0005
-# Groups of equal texts above this share of a shard are split; smaller ones lie together except at a cut.
+# Groups of equal texts above this share of a shard get their shard before the others are split around them.
 HEAVY_SHARE = 0.02
 # Hash buckets in which the rows of a shard are numbered.
 SLOT_BUCKETS = 1024
@@ -33,8 +33,23 @@ def _hash_bits(bits: int, *columns: str | Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 64 - bits)
 
 
-def _places(docs: DataFrame, dimensions: tuple[str, ...], shards: int) -> DataFrame:
-    """Per document its size, text checksum, and its place along every dimension (the text's size is the first)."""
+def _settle(groups: list[tuple[int, int]], room: list[float]) -> dict[int, int]:
+    """The shard of every group (name, bytes) that fits whole in one, largest first; takes their bytes from ``room``."""
+    homes = {}
+    for name, size in sorted(groups, key=lambda g: (-g[1], g[0])):
+        shard = max(range(len(room)), key=room.__getitem__)
+        if size <= room[shard]:
+            homes[name] = shard
+            room[shard] -= size
+    return homes
+
+
+def _places(docs: DataFrame, dimensions: tuple[str, ...], shards: int) -> tuple[DataFrame, list[float]]:
+    """Per document its size, text checksum, and its place along every dimension (the text's size is the first).
+
+    Documents of heavy groups have their shard as ``home``. Also returns the
+    bytes that each shard has room for besides them.
+    """
     text = F.coalesce(docs["text"], F.lit(""))
     size = F.octet_length(text).cast("long") + 1
     scaled = F.least(F.lit(2**VALUE_BITS - 1), F.floor(F.log2(size) * 2 ** (VALUE_BITS - 5))).cast("long")
@@ -51,14 +66,19 @@ def _places(docs: DataFrame, dimensions: tuple[str, ...], shards: int) -> DataFr
     rows = rows.join(copies.drop("n"), "same", "left").withColumn("values", F.coalesce("common", "values")).drop("common")
     total = rows.agg(F.coalesce(F.sum("size"), F.lit(0)).alias("n")).first()["n"]
     # Fewer than shards / HEAVY_SHARE groups can be this heavy.
-    heavy = rows.groupBy("same").agg(F.sum("size").alias("n")).where(F.col("n") > HEAVY_SHARE * total / shards)
-    rows = rows.join(F.broadcast(heavy.select("same", F.lit(True).alias("heavy"))), "same", "left")
-    tie = F.when(F.col("heavy"), _hash_bits(TIE_BITS, "doc_id", "same")).otherwise(_hash_bits(TIE_BITS, "same"))
+    heavy = rows.groupBy("same").agg(F.sum("size").alias("n")).where(F.col("n") > HEAVY_SHARE * total / shards).collect()
+    room = [total / shards] * shards
+    homes = _settle([(r["same"], r["n"]) for r in heavy], room)
+    found = docs.sparkSession.createDataFrame([(r["same"], True, homes.get(r["same"])) for r in heavy], "same long, heavy boolean, home int")
+    rows = rows.join(F.broadcast(found), "same", "left")
+    # Only a group that fits in no shard is scattered.
+    scattered = F.col("heavy") & F.col("home").isNull()
+    tie = F.when(scattered, _hash_bits(TIE_BITS, "doc_id", "same")).otherwise(_hash_bits(TIE_BITS, "same"))
     return rows.select(
-        "doc_id", "size", "text_crc32",
+        "doc_id", "size", "text_crc32", "home",
         F.transform("values", lambda v: F.shiftleft(v, TIE_BITS).bitwiseOR(tie)).alias("places"),
         F.lit(0).alias("node"),
-    )
+    ), room
 
 
 def _medians(rows: DataFrame, nodes: dict[int, tuple[int, float]]) -> dict[int, int]:
@@ -111,24 +131,28 @@ def shard_documents(
     of it. ``slot`` numbers a shard's rows from 0 without gaps.
     ``target_bytes``, when given, sets the number of shards instead. Null texts
     are empty and null metadata is a value of its own. Equal texts lie in one
-    shard unless a cut falls between them or they are too many for one; repeated
-    rows are placed like copies. An empty table gives no rows.
+    shard unless no shard has room for them all; repeated rows are placed like
+    copies. An empty table gives no rows.
     """
     if target_bytes:
         size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("n")).first()["n"]
         shards = max(1, math.ceil((size or 0) / target_bytes))
-    rows = _places(docs, dimensions, shards)
+    placed, room = _places(docs, dimensions, shards)
+    placed = stored(placed, "shard-places")
+    rows = placed.where("home IS NULL").drop("home")
     count = len(dimensions) + 1
     leaves = {0: (0, shards)}  # node: its first shard and how many it will hold
     whole: list[int] | None = None
     while any(n > 1 for _, n in leaves.values()):
-        rows = stored(rows, "shard-level")
+        if whole:
+            rows = stored(rows, "shard-level")
         value = lambda i: F.shiftright(F.col("places")[i], TIE_BITS)
         spans = rows.groupBy("node").agg(*[(F.max(value(i)) - F.min(value(i))).alias(f"w{i}") for i in range(count)]).collect()
         width = {r["node"]: [r[f"w{i}"] for i in range(count)] for r in spans}
         whole = whole or width.get(0, [0] * count)
         widest = lambda node: max(range(count), key=lambda i: width.get(node, whole)[i] / max(1, whole[i]))
-        split = {node: (widest(node), n // 2 / n) for node, (_, n) in leaves.items() if n > 1}
+        below_share = lambda first, n: sum(room[first:first + n // 2]) / max(1.0, sum(room[first:first + n]))
+        split = {node: (widest(node), below_share(*leaf)) for node, leaf in leaves.items() if leaf[1] > 1}
         cuts = _medians(rows, split)
         grown: dict[int, tuple[int, int]] = {}
         moves = []
@@ -145,12 +169,10 @@ def shard_documents(
         rows = rows.join(tree, "node").select("doc_id", "size", "text_crc32", "places", side.alias("node"))
         leaves = grown
     final = F.broadcast(rows.sparkSession.createDataFrame([(n, s) for n, (s, _) in leaves.items()], "node int, shard int"))
-    placed = stored(
-        rows.join(final, "node").select(
-            "doc_id", "size", "text_crc32", "shard", F.pmod(F.xxhash64("doc_id"), F.lit(SLOT_BUCKETS)).alias("part")
-        ),
-        "shards",
-    )
+    columns = ["doc_id", "size", "text_crc32", "shard"]
+    settled = placed.where("home IS NOT NULL").withColumnRenamed("home", "shard").select(*columns)
+    everyone = rows.join(final, "node").select(*columns).unionByName(settled)
+    placed = stored(everyone.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(SLOT_BUCKETS))), "shards")
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = placed.groupBy("shard", "part").agg(F.count(F.lit(1)).alias("n")).select(
         "shard", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")

@@ -27,6 +27,23 @@ def test_shards_are_even_and_numbered(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_equal_texts_share_a_shard_where_they_fit(spark):
+    groups = {"a": 700, "b": 600, "c": 150, "d": 40, "e": 2}
+    texts = [k * 50 for k, n in groups.items() for _ in range(n)] + [f"{i:050d}" for i in range(2508)]
+    docs = spark.createDataFrame([(i, t, f"l{i % 4}", f"s{i % 7}") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    shards, size = defaultdict(set), Counter()
+    for r in sharding.shard_documents(docs, shards=6).collect():
+        shards[texts[r.doc_id]].add(r.shard)
+        size[r.shard] += r.size
+    assert len(shards["a" * 50]) > 1  # 700 of 4,000 rows are more than a sixth
+    assert all(len(found) == 1 for text, found in shards.items() if text != "a" * 50)
+    assert sum(size.values()) == 51 * 4000 and max(size.values()) - min(size.values()) < 0.03 * max(size.values())
+
+
+def test_no_documents_no_shards(empty):
+    assert sharding.shard_documents(empty).isEmpty()
+
+
 def test_kernel_counts_shared_triples():
     def slow(a, b):
         total = 0.0
