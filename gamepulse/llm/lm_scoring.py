@@ -72,17 +72,20 @@ def _count_slice(parts: int):
 
 
 def _total_part(table: pa.Table) -> pa.Table:
-    """Sums one part of the key range over all slices and answers each slice with the totals of its keys, in their order.
+    """Sums one part of the key range and tells each slice how often its keys occur in all others, in their order.
 
+    Most pairs occur nowhere else, so that these answers are mostly zeros and pack well.
     The first row also tells how many words the part has and how often they occur.
     """
     joined = lambda column, kind: np.frombuffer(b"".join(table[column].to_pylist()), kind)
     keys, place = np.unique(joined("keys", np.uint64), return_inverse=True)
-    sums = [np.bincount(place, weights=joined(c, np.uint32)) for c in ("n", "target")]
+    counts = [joined(c, np.uint32) for c in ("n", "target")]
+    sums = [np.bincount(place, weights=c) for c in counts]
     ends = np.cumsum([len(k) // 8 for k in table["keys"].to_pylist()])
     word = (keys & np.uint64(1)).astype(bool)
     first = lambda value: pa.array([int(value)] + [0] * (table.num_rows - 1), pa.int64())
-    answers = [pa.array([a.tobytes() for a in np.split(s.astype(np.float32)[place], ends[:-1])], pa.binary()) for s in sums]
+    others = [(s[place] - c).astype(np.float32) for s, c in zip(sums, counts)]
+    answers = [pa.array([a.tobytes() for a in np.split(o, ends[:-1])], pa.binary()) for o in others]
     return pa.table({
         "slice": table["slice"], "part": table["part"], "n": answers[0], "target": answers[1],
         "words": first(word.sum()), "n_all": first(sums[0][word].sum()), "target_all": first(sums[1][word].sum()),
@@ -113,13 +116,15 @@ def _score_slice(words: int, n_all: int, target_all: int):
         size = sizes[doc]
         marked = docs["is_target"].to_numpy()[doc]
         means = []
-        for column, mine, factor, total in (("target", marked, 1.0, target_all), ("n", True, scale, n_all)):
-            known = np.frombuffer(b"".join(totals[column].to_pylist()), np.float32).astype(np.float64)
-            if len(known) != len(keys):
+        for column, mine, factor, total in (("target", marked, 1.0, target_all), ("n", np.ones_like(marked), scale, n_all)):
+            others = np.frombuffer(b"".join(totals[column].to_pylist()), np.float32)
+            if len(others) != len(keys):
                 raise ValueError("the totals do not belong to these documents")
-            rest = np.maximum(known[place] - own * np.tile(np.broadcast_to(mine, doc.shape), 2), 0) * factor
+            counted = np.tile(mine, 2)
+            known = others + np.bincount(place, weights=counted, minlength=len(keys))
+            rest = (known[place] - own * counted) * factor
             seen, pair = np.split(rest, 2)
-            loss = losses(seen, seen[following], pair, np.maximum(total - size * mine, 0) * factor, words)
+            loss = losses(seen, seen[following], pair, (total - size * mine) * factor, words)
             means.append(np.bincount(doc, weights=loss, minlength=len(sizes)) / np.maximum(sizes, 1))
         return pa.table({
             "doc_id": docs["doc_id"], "n_tokens": sizes, "target_loss": means[0], "background_loss": means[1],
