@@ -7,6 +7,10 @@ partitioned by a date column; emptying the table starts generation n + 1). Writi
 place means a job can read a table and write its successor in one plan, and a
 failed write never damages the version that readers see.
 
+A versioned table can also take small batches of changes beside its version
+(``<root>/<table>/changes-to=<n>``). Readers merge them in; once they have grown
+to a share of the table, a new version takes them up.
+
 The root lives in the folder the cluster names in ``spark.checkpoint.dir``;
 that setting is read from the session, never invented here.
 """
@@ -20,10 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gamepulse import schemas
-
+from gamepulse.operators.posts import upsert_posts
 
 # Tables that grow by appends; all others are replaced by new versions.
 APPENDED_TABLES = {"stg_twitch", "fact_twitch_snapshots"}
+# How changes kept beside a table are merged into it, as (table or None, changes) -> table. Merging rows twice must change nothing.
+MERGES = {"stg_reddit": upsert_posts}
+# Changes above this share of a table's bytes are taken up. Each row is then rewritten about 1 / share times at most while the table doubles.
+CHANGES_SHARE = 0.25
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -128,6 +136,12 @@ class Warehouse:
             return f"{self.root}/{table}/g={gens[-1]}"
         return None
 
+    def _changes_path(self, table: str) -> str:
+        return f"{self.root}/{table}/changes-to={max(self._versions(table), default=0)}"
+
+    def _bytes(self, path: str | None) -> int:
+        return self._fs.getContentSummary(self._Path(path)).getLength() if path and self._exists(path) else 0
+
     def exists(self, table: str) -> bool:
         return self._current_path(table) is not None
 
@@ -141,6 +155,9 @@ class Warehouse:
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         """Current contents; an empty frame with the declared schema when absent."""
         path = self._current_path(table)
+        if table in MERGES and self._exists(f"{self._changes_path(table)}/_SUCCESS"):
+            changes = self.spark.read.parquet(self._changes_path(table))
+            return MERGES[table](self.spark.read.parquet(path) if path else None, changes)
         if path is not None:
             return self.spark.read.parquet(path)
         schema = schema or schemas.WAREHOUSE_TABLES.get(table)
@@ -156,6 +173,16 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def merge(self, table: str, rows: DataFrame) -> None:
+        """Merge ``rows`` into ``table`` (one of ``MERGES``), writing little more than the rows themselves.
+
+        A batch that is given again after a failure changes nothing.
+        """
+        changes = self._changes_path(table)
+        rows.write.mode("append").parquet(changes)
+        if self._bytes(changes) > CHANGES_SHARE * self._bytes(self._current_path(table)):
+            self.write(table, self.read(table))
+
     def append(self, table: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Append rows to the current generation of ``table`` and return the whole table."""
         gens = self._generations(table)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from gamepulse.operators.audience import audience_rows
-from gamepulse.operators.posts import posts_table
+from gamepulse.operators.posts import clean_posts, posts_table
 from gamepulse.sources.landed import Landed
 from gamepulse.sources.warehouse import Warehouse
 from gamepulse.streaming.audience import AudienceStream
@@ -74,6 +74,25 @@ def test_post_stream_equals_batch_in_any_order(spark, odd_dir, tmp_path):
     assert _rows(stream.table()) == _rows(want)
 
 
+def test_small_batches_of_posts_leave_the_table_in_place(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("gamepulse.sources.warehouse.CHANGES_SHARE", 0.95)  # files of a few rows are mostly footers
+    rows = Landed(spark, small_dir).post_rows
+    wh = Warehouse.fresh(spark, "test-post-changes")
+    part = F.pmod(F.xxhash64("id", "file_name", "line_no"), F.lit(100))
+    wh.merge("stg_reddit", clean_posts(rows.where(part >= 8)))
+    version = f"{wh.root}/stg_reddit/v=1"
+    assert wh._current_path("stg_reddit") == version
+    for batch in (0, 1, 1, 2):  # the second one twice, as after a failure
+        wh.merge("stg_reddit", clean_posts(rows.where(part == batch).coalesce(1)))
+    assert wh._current_path("stg_reddit") == version
+    want = posts_table(rows.where((part >= 8) | (part <= 2)))
+    assert _rows(wh.read("stg_reddit").select(*want.columns)) == _rows(want)
+    wh.merge("stg_reddit", clean_posts(rows))
+    assert wh._current_path("stg_reddit") == f"{wh.root}/stg_reddit/v=2"
+    assert _rows(wh.read("stg_reddit").select(*want.columns)) == _rows(posts_table(rows))
+    assert wh.truncate("stg_reddit") and wh.read("stg_reddit").isEmpty()
+
+
 def test_snapshot_fact_stream_equals_batch_facts(spark, small_dir):
     from gamepulse.plans import jobs
 
