@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
+from gamepulse.operators.quality import _table_profile
 from gamepulse.plans import jobs
+from gamepulse.plans.weekly import same_rows
 
 
 def plan_text(df) -> str:
@@ -54,3 +56,24 @@ def test_filters_reach_the_scan(spark, small_dir):
     df = Landed(spark, small_dir).stream_pages.where(F.col("snapshot_id") == 1).select("viewer_count")
     plan = plan_text(df)
     assert "PushedFilters: [IsNotNull(snapshot_id), EqualTo(snapshot_id,1)]" in plan
+
+
+def test_same_rows_counts_repeats_and_nulls(spark):
+    table = lambda rows: spark.createDataFrame(rows, "a long, b string")
+    left = table([(1, "x"), (1, "x"), (None, None)])
+    assert same_rows(left, table([(None, None), (1, "x"), (1, "x")]))
+    assert not same_rows(left, table([(1, "x"), (None, None), (None, None)]))
+    assert not same_rows(left, table([(1, "x"), (None, None)]))
+    assert same_rows(table([]), table([]))
+
+
+def test_a_profile_reads_each_table_once(spark, tmp_path):
+    rows = [(1, "x"), (1, "x"), (1, None), (2, "y"), (None, "z"), (None, "z")]
+    spark.createDataFrame(rows, "id long, v string").write.parquet(str(tmp_path / "t"))
+    profile = _table_profile("t", spark.read.parquet(str(tmp_path / "t")), ["id"])
+    assert plan_text(profile).count("FileScan parquet") == 1
+    found = {(r.metric, r.column_name): r.value for r in profile.collect()}
+    assert found == {
+        ("null_rate", "id"): 2 / 6, ("null_rate", "v"): 1 / 6, ("rows", "*"): 6,
+        ("duplicate_rows", "*"): 2, ("repeated_keys", "id"): 2,
+    }
