@@ -20,13 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from gamepulse.llm.tables import texts
 from gamepulse.operators.util import checked_broadcast
 from gamepulse.sources.warehouse import stored
 
 # Text handled together by one task.
-SLICE_BYTES = 8 * 1024 * 1024
+SLICE_BYTES = 4 * 1024 * 1024
 # Weight of the word's own frequency in the prediction from the word before, in observations.
 PRIOR = 16.0
 # Odd factors that make one number of the hashes of two neighbouring words.
@@ -50,6 +51,20 @@ def word_pairs(values: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return before | np.uint64(1), (before * BEFORE + after * AFTER) & ~np.uint64(1), sizes
 
 
+def packed(counts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """``counts``, cut at ``ends``, compressed; most are small, so equal bytes of all numbers of a piece are put together."""
+    pack = ZstdCompressor(level=1).compress
+    pieces = np.split(counts.astype("<u8"), ends[:-1]) if len(ends) else []
+    return pa.array([pack(p.view(np.uint8).reshape(-1, 8).T.tobytes()) for p in pieces], pa.binary())
+
+
+def unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    """All counts of a column made by ``packed``, in order."""
+    unpack = ZstdDecompressor().decompress
+    pieces = [np.frombuffer(unpack(v), np.uint8).reshape(8, -1).T.copy().view("<u8").ravel() for v in column.to_pylist()]
+    return np.concatenate(pieces) if pieces else np.zeros(0, "<u8")
+
+
 def _count_slice(parts: int):
     """Counts the keys of one slice; gives a row for each part of the key range, with keys in order."""
 
@@ -61,11 +76,11 @@ def _count_slice(parts: int):
         part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         ends = np.append(np.flatnonzero(np.diff(part)) + 1, len(keys)) if len(keys) else np.zeros(0, int)
         spans = list(zip(np.append(0, ends[:-1]), ends))
-        cut = lambda values: pa.array([values[a:b].tobytes() for a, b in spans], pa.binary())
         return pa.table({
             "part": pa.array([int(part[a]) for a, _ in spans], pa.int64()),
             "slice": pa.array([table["slice"][0].as_py()] * len(spans), pa.int64()),
-            "keys": cut(keys), "n": cut(n.astype(np.uint32)), "target": cut(wanted.astype(np.uint32)),
+            "keys": pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
+            "n": packed(n, ends), "target": packed(wanted, ends),
         })
 
     return count
@@ -77,15 +92,13 @@ def _total_part(table: pa.Table) -> pa.Table:
     Most pairs occur nowhere else, so that these answers are mostly zeros and pack well.
     The first row also tells how many words the part has and how often they occur.
     """
-    joined = lambda column, kind: np.frombuffer(b"".join(table[column].to_pylist()), kind)
-    keys, place = np.unique(joined("keys", np.uint64), return_inverse=True)
-    counts = [joined(c, np.uint32) for c in ("n", "target")]
+    keys, place = np.unique(np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64), return_inverse=True)
+    counts = [unpacked(table[c]) for c in ("n", "target")]
     sums = [np.bincount(place, weights=c) for c in counts]
     ends = np.cumsum([len(k) // 8 for k in table["keys"].to_pylist()])
     word = (keys & np.uint64(1)).astype(bool)
     first = lambda value: pa.array([int(value)] + [0] * (table.num_rows - 1), pa.int64())
-    others = [(s[place] - c).astype(np.float32) for s, c in zip(sums, counts)]
-    answers = [pa.array([a.tobytes() for a in np.split(o, ends[:-1])], pa.binary()) for o in others]
+    answers = [packed(s[place] - c, ends) for s, c in zip(sums, counts)]
     return pa.table({
         "slice": table["slice"], "part": table["part"], "n": answers[0], "target": answers[1],
         "words": first(word.sum()), "n_all": first(sums[0][word].sum()), "target_all": first(sums[1][word].sum()),
@@ -117,7 +130,7 @@ def _score_slice(words: int, n_all: int, target_all: int):
         marked = docs["is_target"].to_numpy()[doc]
         means = []
         for column, mine, factor, total in (("target", marked, 1.0, target_all), ("n", np.ones_like(marked), scale, n_all)):
-            others = np.frombuffer(b"".join(totals[column].to_pylist()), np.float32)
+            others = unpacked(totals[column])
             if len(others) != len(keys):
                 raise ValueError("the totals do not belong to these documents")
             counted = np.tile(mine, 2)
