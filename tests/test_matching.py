@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from gamepulse.functions import similarity
 from gamepulse.functions.similarity import lcs_length, ratio
 from gamepulse.functions.text import sorted_title
-from gamepulse.operators import matching
+from gamepulse.operators import matching, title_join
 from gamepulse.plans import jobs
 from gamepulse.sources.landed import Landed
 
@@ -153,3 +155,27 @@ def test_approximate_candidates_are_true_and_recall_well(spark, odd_dir):
         assert r["score"] >= 80
         assert r["score"] >= 0.98 * exact[name]["score"]
     assert len(wanted & set(approx)) >= 0.95 * len(wanted)
+
+
+def test_blocks_of_titles_are_compared_exactly(monkeypatch):
+    """Long, repetitive, empty and many-lettered strings in several tiles; ties go to the smallest id."""
+    monkeypatch.setattr(similarity, "TILE", 7)
+    rng = random.Random(3)
+    for letters, longest in (("ab", 20), ("abcdé 12", 150), ("a\0" + "".join(map(chr, range(0x4E00, 0x4EC8))), 9)):
+        left, right = (["".join(rng.choices(letters, k=rng.randint(0, longest))) for _ in range(30)] for _ in range(2))
+        left.append(right[0])
+        ids = np.array(rng.sample(range(1000), len(right)))
+        got = {(i, j): s for part in similarity.similar_places(left, right, 60.0) for i, j, s in zip(*part)}
+        assert got == {(i, j): ratio(a, b) for i, a in enumerate(left) for j, b in enumerate(right) if ratio(a, b) >= 60}
+        best, scores = similarity.best_places(left, right, ids)
+        want = [min((-ratio(a, b), ids[j]) for j, b in enumerate(right)) for a in left]
+        assert [(-s, ids[b]) for b, s in zip(best, scores)] == want
+
+
+def test_titles_in_several_blocks(spark, monkeypatch):
+    """No pair is lost or doubled between blocks."""
+    monkeypatch.setattr(title_join, "BLOCK_STRINGS", 15)
+    rng = random.Random(4)
+    strings = sorted({"".join(rng.choices("abc", k=rng.randint(3, 9))) for _ in range(50)})
+    got = [(r["a"], r["b"]) for r in matching.similar_pairs(spark.createDataFrame([(s,) for s in strings], "s string"), 80.0).collect()]
+    assert sorted(got) == [(a, b) for a in strings for b in strings if a < b and ratio(a, b) >= 80]
