@@ -179,3 +179,25 @@ def test_titles_in_several_blocks(spark, monkeypatch):
     strings = sorted({"".join(rng.choices("abc", k=rng.randint(3, 9))) for _ in range(50)})
     got = [(r["a"], r["b"]) for r in matching.similar_pairs(spark.createDataFrame([(s,) for s in strings], "s string"), 80.0).collect()]
     assert sorted(got) == [(a, b) for a in strings for b in strings if a < b and ratio(a, b) >= 80]
+
+
+def test_equal_titles_are_not_compared_with_the_catalog(spark, monkeypatch):
+    compared = []
+
+    def similar(left, right, threshold):
+        compared.extend(r[0] for r in left.collect())
+        return title_join.similar_strings(left, right, threshold)
+
+    monkeypatch.setattr(matching, "similar_strings", similar)
+    cands = spark.createDataFrame([("azure harbor", 7, "Azure Harbor"), ("azure harbor", 3, "Harbor Azure"), ("azure harbors", 1, "Azure Harbors")], "cand string, cand_id long, cand_name string")
+    probes = spark.createDataFrame([("azure harbor",), ("azure harbr",), ("",)], "probe string")
+    got = {r["probe"]: (r["best_id"], r["score"]) for r in matching.candidate_matches(probes, cands).collect()}
+    assert compared == ["azure harbr"]
+    assert got == {"azure harbor": (3, 100.0), "azure harbr": (3, 200.0 * 11 / 23)}
+
+
+def test_pairs_of_blocks_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(title_join, "BLOCK_STRINGS", 5)
+    strings = spark.createDataFrame([(f"title {i:02}",) for i in range(40)], "s string")
+    plan = title_join.similar_strings(strings, strings, 90.0)._jdf.queryExecution().toString()
+    assert "hashpartitioning(a" in plan and ", 64), REPARTITION_BY_NUM" in plan
