@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from gamepulse.operators.mentions import candidate_pairs, substring_pairs
+from pyspark.sql import functions as F
+
+from gamepulse.operators import util
+from gamepulse.operators.mentions import candidate_pairs, searched_texts, substring_pairs
 
 
 def test_names_of_common_words_are_not_compared_with_every_text(spark):
@@ -15,3 +18,9 @@ def test_names_of_common_words_are_not_compared_with_every_text(spark):
     want = sorted((i, n) for i, text in texts for n in names if n in text)
     assert sorted(map(tuple, substring_pairs(posts, games).collect())) == want
     assert candidate_pairs(posts, games).count() <= 2 * len(want)
+
+
+def test_more_text_is_searched_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(util, "TEXT_BYTES", 100)
+    posts = spark.range(200).select(F.col("id").cast("string").alias("post_id"), F.lit("A game").alias("title"), F.lit("").alias("selftext"))
+    assert searched_texts(posts).rdd.getNumPartitions() > 10
