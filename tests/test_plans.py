@@ -6,6 +6,7 @@ import re
 
 from gamepulse.operators.quality import _table_profile
 from gamepulse.plans import jobs
+from gamepulse.plans.build import Build
 from gamepulse.plans.weekly import same_rows
 
 
@@ -77,3 +78,8 @@ def test_a_profile_reads_each_table_once(spark, tmp_path):
         ("null_rate", "id"): 2 / 6, ("null_rate", "v"): 1 / 6, ("rows", "*"): 6,
         ("duplicate_rows", "*"): 2, ("repeated_keys", "id"): 2,
     }
+
+
+def test_posts_are_cleaned_and_merged_once_for_all_steps(spark, small_dir):
+    plan = plan_text(Build(spark, small_dir).posts)
+    assert "Aggregate" not in plan and "post_rows" not in plan
